@@ -32,14 +32,14 @@ def request_prompt(body: Column) -> Column:
     return json_string_at(body, "$.prompt")
 
 
-def request_body(model: str, prompt: Column, max_tokens: int = 512, temperature: float = 0.7) -> Column:
+def request_body(model: str | Column, prompt: Column, max_tokens: int = 512, temperature: float = 0.7) -> Column:
     """JSON request body ``{model, prompt, max_tokens, temperature}``.
 
     No ``top_p`` is sent, matching the completion service's request shape.
     """
     return F.to_json(
         F.struct(
-            F.lit(model).alias("model"),
+            (model if isinstance(model, Column) else F.lit(model)).alias("model"),
             prompt.alias("prompt"),
             F.lit(int(max_tokens)).alias("max_tokens"),
             F.lit(float(temperature)).alias("temperature"),

@@ -281,14 +281,21 @@ REGISTRY: dict[str, type[Backend]] = {
 
 @dataclass(frozen=True)
 class BackendSpec:
-    """A picklable description of a backend, resolved on the driver."""
+    """A picklable description of a backend, checked on the driver.
 
-    name: str
+    ``name`` is a registered backend name or a :class:`Backend` subclass
+    (which executors must be able to import).
+    """
+
+    name: str | type
     options: dict[str, Any] = field(default_factory=dict)
 
     def __post_init__(self):
+        if isinstance(self.name, type) and issubclass(self.name, Backend):
+            return
         if self.name not in REGISTRY:
             raise ValueError(f"Unknown model type '{self.name}'. Choose from: {list(REGISTRY)}")
 
     def build(self) -> Backend:
-        return REGISTRY[self.name](self.options)
+        cls = self.name if isinstance(self.name, type) else REGISTRY[self.name]
+        return cls(self.options)

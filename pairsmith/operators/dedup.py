@@ -13,14 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # File order of staged snapshot rows: dataset, then shard file, then line.
 FILE_ORDER = ("dataset", "shard", "line_no")
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _col(c: str | Column) -> Column:
+    return F.col(f"`{c}`") if isinstance(c, str) else c
+
+
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of ``df`` in ``order`` for each distinct ``key``.
 
     Comparison is exact; nulls in the key are equal to each other, NaN equals
@@ -28,7 +32,7 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     ``order`` should end in a unique column so the choice is repeatable.
     """
     rank = "__first_rank"
-    window = Window.partitionBy(*[F.col(f"`{k}`") for k in key]).orderBy(*[F.col(f"`{o}`") for o in order])
+    window = Window.partitionBy(*[_col(k) for k in key]).orderBy(*[_col(o) for o in order])
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) == 1).drop(rank)
 
 

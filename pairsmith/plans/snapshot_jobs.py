@@ -263,3 +263,24 @@ SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, instruction) AS INTEGER) AS
        n_rows / (SELECT count(*) FROM source_rows) AS share
 FROM c ORDER BY n_rows DESC, instruction LIMIT 20
 """
+
+
+def approx_distinct_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct texts per dataset, from a HyperLogLog sketch."""
+    from pairsmith.operators import sketches
+
+    return sketches.approx_distinct(rows(spark, root), TEXT_COLUMN)
+
+
+def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of instruction plus input length per dataset."""
+    from pairsmith.operators import sketches
+
+    return sketches.approx_length_quantiles(rows(spark, root), (TEXT_COLUMN, "input"))
+
+
+def approx_heavy_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Texts frequent enough to skew dedup and inference partitions."""
+    from pairsmith.operators import sketches
+
+    return sketches.heavy_hitters(rows(spark, root), TEXT_COLUMN)
