@@ -19,9 +19,11 @@ import string
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pairsmith.functions.shipping import ship_package
+
 FIELD = "text"
 
 # [[fill]align][width][.precision][s] -- the string specs rendered natively.
@@ -133,6 +135,7 @@ def _field_column(part: Part, text: Column) -> Column:
 
 
 def _python_fill(template: str):
+    ship_package(SparkSession.active())
     @F.pandas_udf("string")
     def fill_batch(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: template.format(text=t))
@@ -197,6 +200,8 @@ def check_templates(df, sample_text: str = "abc", column: str = "template"):
     Templates are few and short; each is checked with Python's own format
     parser so validity matches what a run would do.
     """
+    ship_package(SparkSession.active())
+
     @F.pandas_udf("struct<valid:boolean,n_fields:int,example:string>")
     def check(values: pd.Series) -> pd.DataFrame:
         rows = [describe(v, sample_text) for v in values]

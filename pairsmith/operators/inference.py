@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairsmith.functions.shipping import ship_package
 from pairsmith.operators.backends import BackendSpec
 
 RESPONSE = "generated_response"
@@ -76,6 +77,7 @@ def generate(
     Filter and project before this step: Spark cannot push either through
     the Python map.
     """
+    ship_package(df.sparkSession)
     if out in df.columns:
         df = df.drop(out)
     if partitions:

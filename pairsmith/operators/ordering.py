@@ -47,3 +47,34 @@ def dense_position(
         .withColumn(name, F.col("__offset") + F.col("__local"))
         .drop("__part", "__local", "__offset")
     )
+
+
+def running_total(df: DataFrame, partition: list[str], order: str, value: str, name: str,
+                  chunk: int = 1 << 16) -> DataFrame:
+    """Add ``name``: the running sum of ``value`` within ``partition`` in
+    ``order`` (inclusive), without putting a whole partition in one task.
+
+    Rows are cut into chunks of ``chunk`` consecutive ``order`` values. Chunk
+    totals are summed first (one row per chunk), their running totals are
+    joined back, and only then is a window run -- inside each chunk. A
+    partition of any size therefore spreads over many tasks, and no task
+    holds more than one chunk.
+    """
+    block = F.floor(F.col(order) / F.lit(chunk)).cast("long")
+    keyed = df.withColumn("__chunk", block)
+    totals = keyed.groupBy(*partition, "__chunk").agg(F.sum(value).alias("__chunk_sum"))
+    before = totals.select(
+        *partition, "__chunk",
+        F.coalesce(
+            F.sum("__chunk_sum").over(
+                Window.partitionBy(*partition).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("__before"),
+    )
+    within = Window.partitionBy(*partition, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        keyed.join(before, [*partition, "__chunk"])
+        .withColumn(name, F.col("__before") + F.sum(value).over(within))
+        .drop("__chunk", "__before")
+    )
