@@ -38,7 +38,7 @@ def test_length_quantiles_within_rank_error(spark, data_dir, which):
 def test_heavy_texts_bounds(spark, data_dir, which):
     root = f"{data_dir}/{which}"
     con = connect(root)
-    n = con.sql("SELECT count(*) FROM source_rows").fetchone()[0]
+    n = con.sql("SELECT count(*) FROM source_rows").fetchall()[0][0]
     counts = dict(
         con.sql("SELECT instruction, count(*) FROM source_rows WHERE instruction IS NOT NULL GROUP BY 1").fetchall()
     )
