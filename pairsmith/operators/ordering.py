@@ -7,6 +7,10 @@ bounds), numbered inside each sorted partition with
 the lower 33), and shifted by the row count of all earlier partitions. The
 per-partition counts are one row per partition, so broadcasting them is
 bounded by the partition count, not by the data.
+
+Running sums within groups (:func:`running_total`) work the same way at a
+smaller grain: fixed-size chunks are summed first, then each chunk runs its
+own window.
 """
 
 from __future__ import annotations
@@ -26,16 +30,21 @@ def dense_position(
     """Add ``name``: the 0-based rank of each row in ``order``, 0..n-1.
 
     ``order`` must be a total order (end it in a unique column); then the
-    positions do not depend on how the input is partitioned.
+    positions do not depend on how the input is partitioned. The numbered
+    rows are saved once to the session's shared folder, so the range
+    shuffle runs once and a retried task cannot renumber rows.
     """
+    from pairsmith.plans.storage import save_and_reload
+
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(f"`{o}`") for o in order]
-    ranged = (
+    ranged = save_and_reload(
         df.repartitionByRange(n_parts, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("__part", F.spark_partition_id())
-        .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)),
+        "positions",
     )
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     offsets = sizes.select(
