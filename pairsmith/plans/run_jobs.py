@@ -93,15 +93,9 @@ def generate_dataset_bundle(spark: SparkSession, root: str, run_id: int | None =
 
 def run_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded, capped, sampled, deduplicated, prompted and saved for
-    every hub spec with a dataset name, counted in the pass that selects
-    the rows."""
-    rows = []
-    for run_id, spec in sorted(load_specs(spark, root).items()):
-        if spec.dataset_type != "huggingface" or not spec.dataset_name:
-            continue
-        counts = runs.stage_counts(spark, spec, root)
-        rows.extend((run_id, stage, int(counts[stage])) for stage in runs.STAGES)
-    return spark.createDataFrame(rows, "run_id long, stage string, n_rows long")
+    every hub spec with a dataset name, all runs counted in the same
+    passes that draw their rows."""
+    return runs.stage_counts_all(spark, list(load_specs(spark, root).values()), root)
 
 
 def source_dispatch(spark: SparkSession, root: str, files_root: str | None = None) -> DataFrame:

@@ -96,3 +96,20 @@ def test_template_check_flags_bad_templates(spark, root):
     assert not got[584].valid and not got[591].valid and not got[598].valid and not got[654].valid
     assert got[633].valid and got[633].n_fields == 0 and got[633].example == ""
     assert got[528].n_fields == 2
+
+
+def test_grouped_sample_draws_what_each_group_draws_alone(spark, root):
+    from pairsmith.operators.sampling import sample_exact, sample_exact_by_group
+
+    df = J.rows(spark, root)
+    datasets = [r.dataset for r in df.select("dataset").distinct().collect()]
+    sizes = {d: (i % 5) * 3 for i, d in enumerate(datasets)}
+    seeds = {d: 1000 + i for i, d in enumerate(datasets)}
+    got, totals = sample_exact_by_group(df, "dataset", sizes, seeds)
+    by_group = {}
+    for r in got.select("dataset", "row_id").collect():
+        by_group.setdefault(r.dataset, set()).add(r.row_id)
+    for d in datasets:
+        alone = sample_exact(df.where(df.dataset == d), sizes[d], seed=seeds[d]).select("row_id").collect()
+        assert by_group.get(d, set()) == {r.row_id for r in alone}
+        assert totals[d] == df.where(df.dataset == d).count()
