@@ -59,31 +59,36 @@ def dense_position(
 
 
 def running_total(df: DataFrame, partition: list[str], order: str, value: str, name: str,
-                  chunk: int = 1 << 16) -> DataFrame:
+                  chunk: int = 1 << 16, chunk_column: str = "__chunk") -> DataFrame:
     """Add ``name``: the running sum of ``value`` within ``partition`` in
     ``order`` (inclusive), without putting a whole partition in one task.
 
-    Rows are cut into chunks of ``chunk`` consecutive ``order`` values. Chunk
-    totals are summed first (one row per chunk), their running totals are
-    joined back, and only then is a window run -- inside each chunk. A
-    partition of any size therefore spreads over many tasks, and no task
-    holds more than one chunk.
+    Rows are cut into chunks of ``chunk`` consecutive ``order`` values
+    (column ``chunk_column``, kept in the output so a later running total
+    over the same rows reuses the partitioning). Inside each chunk a window
+    gives the running sum and the chunk total in one pass; the chunk totals
+    (one row per chunk) get their own running sum per partition and are
+    joined back. A partition of any size therefore spreads over many
+    tasks, and the full rows are shuffled once.
     """
-    block = F.floor(F.col(order) / F.lit(chunk)).cast("long")
-    keyed = df.withColumn("__chunk", block)
-    totals = keyed.groupBy(*partition, "__chunk").agg(F.sum(value).alias("__chunk_sum"))
+    keyed = df if chunk_column in df.columns else df.withColumn(
+        chunk_column, F.floor(F.col(order) / F.lit(chunk)).cast("long"))
+    by_chunk = Window.partitionBy(*partition, chunk_column)
+    within = by_chunk.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    windowed = keyed.withColumn("__in_chunk", F.sum(value).over(within)).withColumn(
+        "__chunk_sum", F.sum(value).over(by_chunk))
+    totals = windowed.groupBy(*partition, chunk_column).agg(F.first("__chunk_sum").alias("__chunk_sum"))
     before = totals.select(
-        *partition, "__chunk",
+        *partition, chunk_column,
         F.coalesce(
             F.sum("__chunk_sum").over(
-                Window.partitionBy(*partition).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(*partition).orderBy(chunk_column).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("__before"),
     )
-    within = Window.partitionBy(*partition, "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        keyed.join(before, [*partition, "__chunk"])
-        .withColumn(name, F.col("__before") + F.sum(value).over(within))
-        .drop("__chunk", "__before")
+        windowed.join(before, [*partition, chunk_column])
+        .withColumn(name, F.col("__before") + F.col("__in_chunk"))
+        .drop("__before", "__in_chunk", "__chunk_sum")
     )

@@ -10,7 +10,8 @@ back into records without ever gathering a whole file in one place:
   change the parity). That count is a running total over the file
   (:func:`pairsmith.operators.ordering.running_total`, chunked so a huge
   file spreads over many tasks); a second running total numbers the
-  records. Lines are then grouped per record -- a few lines each -- and the
+  records. Both run over a narrow, saved table of per-line facts, so the
+  line text itself is read once and shuffled twice. Lines are then grouped per record -- a few lines each -- and the
   record text is split into fields by Python's ``csv`` module in an
   Arrow-batched UDF. Each file is read with its own header, so columns are
   matched by name, never by position. A carriage return just before a line
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions.shipping import ship_package
 from pairsmith.operators.ordering import running_total
+from pairsmith.plans.storage import save_and_reload
 
 FILE = ["bundle", "file_name"]
 # Column names a bundle CSV file may carry, in output order.
@@ -54,34 +56,41 @@ def _strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """Assign each CSV line to its record.
+def record_marks(lines: DataFrame) -> DataFrame:
+    """(bundle, file_name, line_no, record_no, open_after) of every CSV line.
 
-    Adds ``record_no`` (1-based among the data records of the file, header
-    and blank lines excluded), ``starts`` (the line opens a record) and
-    ``clean`` (the line with a trailing carriage return outside quotes
-    removed). Blank lines outside quotes get a null ``record_no``.
+    Only narrow per-line facts are needed to find records -- the number of
+    quote characters and whether the line is empty -- so they are computed
+    in one pass over the lines and saved once. Both running totals (quotes
+    before each line, then record starts) run over that narrow table.
+    ``record_no`` is 1-based among the data records of the file; header and
+    blank lines outside quotes get null. ``open_after`` tells whether the
+    line ends inside a quoted field.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    counted = running_total(lines.withColumn("__quotes", quotes.cast("long")), FILE, "line_no", "__quotes",
-                            "__quotes_through")
-    open_before = ((F.col("__quotes_through") - F.col("__quotes")) % 2) == 1
-    open_after = (F.col("__quotes_through") % 2) == 1
-    clean = F.when(~open_after, _strip_cr(F.col("line"))).otherwise(F.col("line"))
+    marks = save_and_reload(
+        csv_files(lines).select(*FILE, "line_no", quotes.cast("long").alias("quotes"),
+                                F.col("line").isin("", "\r").alias("empty")),
+        "csv-line-marks",
+    )
+    counted = running_total(marks, FILE, "line_no", "quotes", "__quotes_through")
+    open_before = ((F.col("__quotes_through") - F.col("quotes")) % 2) == 1
     flagged = (
-        counted.withColumn("clean", clean)
-        .withColumn("open_before", open_before)
-        .withColumn(
-            "starts",
-            (~F.col("open_before")) & (F.col("line_no") > F.lit(1)) & (F.col("clean") != F.lit("")),
-        )
-        .withColumn("__start", F.col("starts").cast("long"))
+        counted.withColumn("open_before", open_before)
+        .withColumn("open_after", (F.col("__quotes_through") % 2) == 1)
+        .withColumn("__start", ((~F.col("open_before")) & (F.col("line_no") > 1) & ~F.col("empty")).cast("long"))
     )
     numbered = running_total(flagged, FILE, "line_no", "__start", "record_no")
-    blank = (~F.col("open_before")) & (F.col("clean") == F.lit("")) | (F.col("line_no") == F.lit(1))
-    return numbered.withColumn("record_no", F.when(blank, F.lit(None)).otherwise(F.col("record_no"))).drop(
-        "__quotes", "__quotes_through", "__start", "open_before"
-    )
+    blank = ((~F.col("open_before")) & F.col("empty")) | (F.col("line_no") == F.lit(1))
+    return numbered.select(*FILE, "line_no", F.when(~blank, F.col("record_no")).alias("record_no"), "open_after")
+
+
+def record_lines(lines: DataFrame) -> DataFrame:
+    """Each CSV line with its ``record_no`` (see :func:`record_marks`) and
+    ``clean``: the line without a trailing carriage return outside quotes."""
+    joined = csv_files(lines).join(record_marks(lines), [*FILE, "line_no"])
+    clean = F.when(~F.col("open_after"), _strip_cr(F.col("line"))).otherwise(F.col("line"))
+    return joined.withColumn("clean", clean)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -118,9 +127,10 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     Columns: bundle, file_name, record_no, line_id and line_no of its first
     line, fields (array, null tokens as null), n_fields, columns (header
-    names) and n_columns.
+    names) and n_columns. The full lines are shuffled twice: joined to their
+    record numbers, then grouped into records.
     """
-    assigned = record_lines(csv_files(lines)).where(F.col("record_no").isNotNull())
+    assigned = record_lines(lines).where(F.col("record_no").isNotNull())
     grouped = assigned.groupBy(*FILE, "record_no").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "clean", "line_id"))).alias("parts")
     )
@@ -198,29 +208,31 @@ def bad_items(lines: DataFrame) -> DataFrame:
 
 def inventory(lines: DataFrame) -> DataFrame:
     """Per file: physical lines, readable records, bad items, header (CSV)
-    and whether every line ends with a carriage return."""
+    and whether every line ends with a carriage return. CSV records and
+    JSON lines are each parsed once; their counts come from one aggregation
+    each."""
     physical = lines.groupBy(*FILE).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min(F.col("line").endswith("\r")).alias("crlf"),
+        F.min_by(F.when(F.col("file_name").endswith(".csv"), _strip_cr(F.col("line"))), F.col("line_no"))
+        .alias("header"),
     )
     csv_counts = csv_records(lines).groupBy(*FILE).agg(
-        F.count(F.when(F.col("n_fields") == F.col("n_columns"), 1)).alias("csv_records")
+        F.count(F.when(F.col("n_fields") == F.col("n_columns"), 1)).alias("n_records"),
+        F.count(F.when(F.col("n_fields") != F.col("n_columns"), 1)).alias("n_bad"),
     )
     json_counts = (
         _json_line(jsonl_files(lines))
         .groupBy(*FILE)
-        .agg(F.count(F.when(F.col("__object"), 1)).alias("json_records"))
-    )
-    bad = bad_items(lines).groupBy(*FILE).agg(F.count(F.lit(1)).alias("n_bad"))
-    return (
-        physical.join(csv_counts, FILE, "left")
-        .join(json_counts, FILE, "left")
-        .join(bad, FILE, "left")
-        .join(headers(lines).select(*FILE, "header"), FILE, "left")
-        .select(
-            *FILE, "n_lines",
-            F.coalesce("csv_records", "json_records", F.lit(0)).cast("long").alias("n_records"),
-            F.coalesce("n_bad", F.lit(0)).cast("long").alias("n_bad"),
-            "header", "crlf",
+        .agg(
+            F.count(F.when(F.col("__object"), 1)).alias("n_records"),
+            F.count(F.when(~F.col("__blank") & ~F.col("__object"), 1)).alias("n_bad"),
         )
     )
+    counts = csv_counts.unionByName(json_counts)
+    return physical.join(counts, FILE, "left").select(
+        *FILE, "n_lines",
+        F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
+        F.coalesce("n_bad", F.lit(0)).cast("long").alias("n_bad"),
+        "header", "crlf",
+    )
