@@ -70,7 +70,12 @@ def latest_requests(log: DataFrame) -> DataFrame:
 
 def outcome_summary(log: DataFrame) -> DataFrame:
     """Per run: records, attempts, duplicates, calls, rows, successes,
-    retried calls, timeouts and rate-limited attempts."""
+    retried calls, timeouts and rate-limited attempts.
+
+    One chain of aggregations -- attempts, then calls, then runs -- so the
+    log is read once. A call is for one row, so distinct rows per run are
+    counted at the call level.
+    """
     per_attempt = with_reply(
         log.groupBy("run_id", "call_id", "attempt").agg(
             F.count(F.lit(1)).alias("copies"),
@@ -80,25 +85,26 @@ def outcome_summary(log: DataFrame) -> DataFrame:
         )
     )
     per_call = per_attempt.groupBy("run_id", "call_id").agg(
+        F.first("row_id").alias("row_id"),
+        F.sum("copies").alias("records"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("status").isNull(), 1)).alias("timeouts"),
+        F.count(F.when(F.col("status") == 429, 1)).alias("rate_limited"),
         F.max("attempt").alias("last_attempt"),
         F.max_by("ok", "attempt").alias("last_ok"),
     )
-    by_attempts = per_attempt.groupBy("run_id").agg(
-        F.sum("copies").alias("n_records"),
-        F.count(F.lit(1)).alias("n_attempts"),
-        F.count(F.when(F.col("status").isNull(), 1)).alias("n_timeouts"),
-        F.count(F.when(F.col("status") == 429, 1)).alias("n_rate_limited"),
-    )
-    by_calls = per_call.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        F.count(F.when(F.col("last_ok"), 1)).alias("n_ok"),
-        F.count(F.when(F.col("last_attempt") > 1, 1)).alias("n_retried"),
-    )
-    by_rows = per_attempt.select("run_id", "row_id").distinct().groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
     return (
-        by_attempts.join(by_calls, "run_id").join(by_rows, "run_id")
+        per_call.groupBy("run_id")
+        .agg(
+            F.sum("records").alias("n_records"),
+            F.sum("attempts").alias("n_attempts"),
+            F.count(F.lit(1)).alias("n_calls"),
+            F.count_distinct("row_id").alias("n_rows"),
+            F.count(F.when(F.col("last_ok"), 1)).alias("n_ok"),
+            F.count(F.when(F.col("last_attempt") > 1, 1)).alias("n_retried"),
+            F.sum("timeouts").alias("n_timeouts"),
+            F.sum("rate_limited").alias("n_rate_limited"),
+        )
         .select(
             "run_id", "n_records", "n_attempts",
             (F.col("n_records") - F.col("n_attempts")).alias("n_duplicates"),
