@@ -144,8 +144,15 @@ def _python_fill(template: str):
 
 
 def render(template: str, text: Column) -> Column:
-    """Column expression filling ``template`` with the (never-null) ``text``."""
+    """Column expression filling ``template`` with the (never-null) ``text``.
+
+    Beyond :func:`parse`, a field nested in a format spec is rejected too:
+    its value would come from the data, not from the template.
+    """
     parts = parse(template)
+    for part in parts:
+        if part.field is not None and _nested_fields(template, part.spec):
+            raise TemplateError(f"template {template!r} nests a field in a format spec")
     if not all(_native(p) for p in parts if p.field is not None):
         return _python_fill(template)(text)
     pieces: list[Column] = []

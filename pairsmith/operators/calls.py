@@ -20,7 +20,7 @@ from pairsmith.operators.dedup import first_per_key
 
 ATTEMPT_KEY = ("call_id", "attempt")
 # Final statuses a retry round sends again; null is a timeout.
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+RETRY_STATUSES = (429, 500, 502, 503)
 MAX_ATTEMPTS = 4
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.operators import sampling
+from pairsmith.plans.storage import scratch_path
 from pairsmith.sources import bundles
 from pairsmith.sources.tables import read_table
 
@@ -20,9 +21,17 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LINES)
 
 
-def scan_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Every readable record of every bundle CSV file, columns by name."""
-    return bundles.csv_rows(lines(spark, root))
+def scan_csv(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every readable record of every bundle CSV file, columns by name.
+
+    Records with a wrong field count are written to the ``quarantine``
+    table (a fresh one under the shared folder by default) as they are
+    found; the readable ones are returned.
+    """
+    all_lines = lines(spark, root)
+    bad = bundles.bad_items(all_lines).where(F.col("reason") == "field_count")
+    bad.write.mode("append").parquet(quarantine or scratch_path(spark, "quarantine"))
+    return bundles.csv_rows(all_lines)
 
 
 def scan_jsonl(spark: SparkSession, root: str) -> DataFrame:
@@ -35,9 +44,14 @@ def rejected_jsonl_files(spark: SparkSession, root: str) -> DataFrame:
     return bundles.rejected_jsonl_files(lines(spark, root))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every unreadable line or record, with the reason."""
-    return bundles.bad_items(lines(spark, root))
+def quarantine_bad_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every unreadable line or record, with the reason, written to the
+    ``quarantine`` table (a fresh one under the shared folder by default)
+    and read back from it."""
+    path = quarantine or scratch_path(spark, "quarantine")
+    bad = bundles.bad_items(lines(spark, root))
+    bad.write.mode("append").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def bundle_file_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -207,7 +207,7 @@ WITH l AS (SELECT * FROM completion_calls QUALIFY row_number() OVER (PARTITION B
 SELECT call_id, run_id, row_id, attempt AS attempts, status AS final_status,
        CASE WHEN status = 200 AND {_GOOD} THEN 'ok'
             WHEN status = 200 THEN 'bad_reply'
-            WHEN status IS NOT NULL AND status NOT IN (429, 500, 502, 503, 504) THEN 'permanent'
+            WHEN status IS NOT NULL AND status NOT IN (429, 500, 502, 503) THEN 'permanent'
             WHEN attempt >= 4 THEN 'exhausted'
             ELSE 'pending' END AS outcome
 FROM l

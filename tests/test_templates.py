@@ -75,3 +75,8 @@ def test_same_named_column_is_replaced_in_place(spark):
     out = prompts.attach_responses(df, F.lit("r"), F.lit("p"))
     assert out.columns == ["i", "prompt", "text", "generated_response"]
     assert tuple(out.first()) == (1, "p", "a", "r")
+
+
+def test_nested_field_is_rejected_when_rendering(spark, texts_df):
+    with pytest.raises(templates.TemplateError, match="nests"):
+        prompts.build_prompts(texts_df, "{text:{text}}", "text")
