@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.operators import sampling
-from pairsmith.plans.storage import scratch_path
+from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources import bundles
 from pairsmith.sources.tables import read_table
 
@@ -28,10 +28,9 @@ def scan_csv(spark: SparkSession, root: str, quarantine: str | None = None) -> D
     table (a fresh one under the shared folder by default) as they are
     found; the readable ones are returned.
     """
-    all_lines = lines(spark, root)
-    bad = bundles.bad_items(all_lines).where(F.col("reason") == "field_count")
-    bad.write.mode("append").parquet(quarantine or scratch_path(spark, "quarantine"))
-    return bundles.csv_rows(all_lines)
+    records = save_and_reload(bundles.csv_records(lines(spark, root)), "csv-records")
+    bundles.bad_records(records).write.mode("append").parquet(quarantine or scratch_path(spark, "quarantine"))
+    return bundles.rows_of_records(records)
 
 
 def scan_jsonl(spark: SparkSession, root: str) -> DataFrame:

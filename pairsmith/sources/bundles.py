@@ -157,8 +157,21 @@ def csv_rows(lines: DataFrame) -> DataFrame:
     header by name: bundle, file_name, record_no, id, text, label, source
     (all text; null where the header lacks the column). Records with more
     fields than the header are left out; missing trailing fields are null."""
-    records = csv_records(lines).where(F.col("n_fields") <= F.col("n_columns"))
-    return records.select(*FILE, "record_no", *[_named(c).alias(c) for c in CSV_COLUMNS])
+    return rows_of_records(csv_records(lines))
+
+
+def rows_of_records(records: DataFrame) -> DataFrame:
+    """The readable rows of :func:`csv_records` output, columns by name."""
+    readable = records.where(F.col("n_fields") <= F.col("n_columns"))
+    return readable.select(*FILE, "record_no", *[_named(c).alias(c) for c in CSV_COLUMNS])
+
+
+def bad_records(records: DataFrame) -> DataFrame:
+    """Records of :func:`csv_records` output whose field count differs from
+    their header, as quarantine items reported at their first line."""
+    return records.where(F.col("n_fields") != F.col("n_columns")).select(
+        "line_id", *FILE, "line_no", F.lit("field_count").alias("reason")
+    )
 
 
 def _json_line(lines: DataFrame) -> DataFrame:
@@ -198,12 +211,7 @@ def bad_items(lines: DataFrame) -> DataFrame:
         .where(~F.col("__blank") & ~F.col("__object"))
         .select("line_id", *FILE, "line_no", F.lit("bad_json").alias("reason"))
     )
-    bad_csv = (
-        csv_records(lines)
-        .where(F.col("n_fields") != F.col("n_columns"))
-        .select("line_id", *FILE, "line_no", F.lit("field_count").alias("reason"))
-    )
-    return bad_json.unionByName(bad_csv)
+    return bad_json.unionByName(bad_records(csv_records(lines)))
 
 
 def inventory(lines: DataFrame) -> DataFrame:
