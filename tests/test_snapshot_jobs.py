@@ -113,3 +113,23 @@ def test_grouped_sample_draws_what_each_group_draws_alone(spark, root):
         alone = sample_exact(df.where(df.dataset == d), sizes[d], seed=seeds[d]).select("row_id").collect()
         assert by_group.get(d, set()) == {r.row_id for r in alone}
         assert totals[d] == df.where(df.dataset == d).count()
+
+
+def test_read_split_selects_exactly_and_names_unknown_parts(spark, root):
+    from pairsmith.sources import snapshot
+
+    df = J.rows(spark, root)
+    first = df.select("dataset", "subset", "split").where(F.col("subset").isNull()).first()
+    got = snapshot.read_split(df, first.dataset, None, first.split)
+    con = connect(root)
+    want = con.sql(
+        f"SELECT count(*) FROM source_rows WHERE dataset = '{first.dataset}' AND subset IS NULL "
+        f"AND split = '{first.split}'"
+    ).fetchall()[0][0]
+    assert got.count() == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(dataset), IsNotNull(split), IsNull(subset)" in plan or "IsNull(subset)" in plan
+    with pytest.raises(ValueError, match="unknown dataset 'no/such'"):
+        snapshot.read_split(df, "no/such", None, "train")
+    with pytest.raises(ValueError, match="no split 'nope'"):
+        snapshot.read_split(df, first.dataset, None, "nope")
