@@ -212,3 +212,40 @@ SELECT call_id, run_id, row_id, attempt AS attempts, status AS final_status,
             ELSE 'pending' END AS outcome
 FROM l
 """
+
+
+def drive_retry_rounds(spark: SparkSession, log_path: str, spec: http.HttpSpec,
+                       max_attempts: int = calls.MAX_ATTEMPTS) -> DataFrame:
+    """Run retry rounds over the call log stored at ``log_path``.
+
+    Each round re-sends every pending call (latest attempt retryable, fewer
+    than ``max_attempts`` attempts) once, with its latest request body, and
+    appends the replies to the log as the next attempt. Rounds stop when no
+    call is pending; attempts are bounded, so at most ``max_attempts``
+    rounds run. Returns each call's final state. Running it again on the
+    same log sends only calls that are still pending.
+    """
+    from pyspark.sql import types as T
+
+    from pairsmith.functions.shipping import ship_package
+
+    http.check_no_speculation(spark)
+    ship_package(spark)
+    schema = spark.read.parquet(log_path).schema
+    for _ in range(max_attempts):
+        log_now = spark.read.parquet(log_path)
+        pending = calls.call_states(log_now, max_attempts).where(F.col("outcome") == "pending")
+        latest = calls.latest_attempts(log_now).select("call_id", "model", "request_body")
+        todo = pending.join(latest, "call_id").select(
+            "call_id", "run_id", "row_id", (F.col("attempts") + 1).alias("attempt"), "model", "request_body"
+        )
+        if todo.isEmpty():
+            break
+        out_schema = T.StructType(todo.schema.fields + [
+            T.StructField("sent_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
+            T.StructField("status", T.IntegerType()), T.StructField("response_body", T.StringType()),
+            T.StructField("latency_ms", T.LongType()),
+        ])
+        replies = todo.mapInArrow(lambda b: http.post_once_batches(b, spec, "request_body"), out_schema)
+        replies.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(log_path)
+    return calls.call_states(spark.read.parquet(log_path), max_attempts)

@@ -132,3 +132,37 @@ def test_resume_reuses_logged_replies_and_second_restart_sends_nothing(spark, ro
     spec = http.HttpSpec(endpoint="https://service.invalid", transport=Forbidden())
     second = C.resume_generation(spark, root, output=out, spec=spec)
     assert sorted(map(tuple, second.collect())) == first
+
+
+class FlakyService(http.Transport):
+    """Made-up service for the test: fails a prompt twice with 503, then answers."""
+
+    def post(self, url, headers, body, timeout):
+        import hashlib
+
+        prompt = json.loads(body)["prompt"]
+        if hashlib.md5(prompt.encode()).digest()[0] % 3 == 0:
+            return 503, "<html>unavailable</html>"
+        return 200, json.dumps({"choices": [{"text": "done"}]})
+
+
+def test_retry_rounds_stop_and_are_a_fixed_point(spark, root, tmp_path):
+    log_path = str(tmp_path / "log")
+    C.log(spark, root).write.parquet(log_path)
+    before = {r.call_id: r for r in C.retry_failed_calls(spark, root).collect()}
+    spec = http.HttpSpec(endpoint="https://service.invalid", transport=FlakyService(), backoff=0.0)
+    final = {r.call_id: r for r in C.drive_retry_rounds(spark, log_path, spec).collect()}
+    assert set(final) == set(before)
+    assert all(r.outcome != "pending" for r in final.values())
+    assert all(r.attempts <= 4 for r in final.values())
+    for call_id, r in before.items():
+        if r.outcome != "pending":
+            assert (final[call_id].outcome, final[call_id].attempts) == (r.outcome, r.attempts)
+    n_records = spark.read.parquet(log_path).count()
+
+    class Forbidden(http.Transport):
+        def post(self, url, headers, body, timeout):
+            raise AssertionError("no request expected")
+
+    again = C.drive_retry_rounds(spark, log_path, http.HttpSpec(endpoint="https://x.invalid", transport=Forbidden()))
+    assert again.count() == len(final) and spark.read.parquet(log_path).count() == n_records
