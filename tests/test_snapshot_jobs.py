@@ -133,3 +133,21 @@ def test_read_split_selects_exactly_and_names_unknown_parts(spark, root):
         snapshot.read_split(df, "no/such", None, "train")
     with pytest.raises(ValueError, match="no split 'nope'"):
         snapshot.read_split(df, first.dataset, None, "nope")
+
+
+def test_staged_snapshot_files_open_only_their_split(spark, root, tmp_path):
+    from pairsmith.sources import snapshot
+
+    rows = J.rows(spark, root).where(F.col("subset").isNull())
+    first = rows.select("dataset", "split").first()
+    one = rows.where((F.col("dataset") == first.dataset))
+    staged = tmp_path / "hub" / first.dataset
+    for split in [r.split for r in one.select("split").distinct().collect()]:
+        one.where(F.col("split") == split).coalesce(1).write.parquet(str(staged / f"{split}-00000.parquet"))
+    got = snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), first.dataset, None, first.split)
+    assert got.count() == one.where(F.col("split") == first.split).count()
+    assert {r.split for r in got.select("split").distinct().collect()} == {first.split}
+    with pytest.raises(ValueError, match="no split 'nope'"):
+        snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), first.dataset, None, "nope")
+    with pytest.raises(ValueError, match="unknown dataset"):
+        snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), "missing/name")
