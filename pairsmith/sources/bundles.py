@@ -18,6 +18,9 @@ back into records without ever gathering a whole file in one place:
   break outside quotes is dropped; empty, ``NA`` and ``null`` fields are
   null. Records whose field count differs from the header go to
   quarantine; those with too many fields are never output.
+* A quote left open at the end of a file would make the rest of the file
+  one record; that record is quarantined (``unterminated_quote``) instead
+  of being gathered into one task.
 * **JSONL.** Each line is parsed on its own with Spark's variant parser; a
   non-empty line that is not a JSON object is bad, and a file with any bad
   line contributes no records.
@@ -82,7 +85,17 @@ def record_marks(lines: DataFrame) -> DataFrame:
     )
     numbered = running_total(flagged, FILE, "line_no", "__start", "record_no")
     blank = ((~F.col("open_before")) & F.col("empty")) | (F.col("line_no") == F.lit(1))
-    return numbered.select(*FILE, "line_no", F.when(~blank, F.col("record_no")).alias("record_no"), "open_after")
+    # A quote left open at the end of a file makes its last record run to
+    # the end; such a record is flagged rather than gathered into one task.
+    ends = marks.groupBy(*FILE).agg((F.sum("quotes") % 2 == 1).alias("__open_at_end"))
+    last = flagged.groupBy(*FILE).agg(F.sum("__start").alias("__records"))
+    return (
+        numbered.join(ends, FILE).join(last, FILE)
+        .select(
+            *FILE, "line_no", F.when(~blank, F.col("record_no")).alias("record_no"), "open_after",
+            (F.col("__open_at_end") & (F.col("record_no") == F.col("__records")) & ~blank).alias("unterminated"),
+        )
+    )
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def _split_fields(text: Column, nulls: bool = True) -> Column:
     return split(text)
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """Every data record of every CSV file, with its fields and header.
 
     Columns: bundle, file_name, record_no, line_id and line_no of its first
@@ -130,7 +143,8 @@ def csv_records(lines: DataFrame) -> DataFrame:
     names) and n_columns. The full lines are shuffled twice: joined to their
     record numbers, then grouped into records.
     """
-    assigned = record_lines(lines).where(F.col("record_no").isNotNull())
+    numbered = numbered if numbered is not None else record_lines(lines)
+    assigned = numbered.where(F.col("record_no").isNotNull() & ~F.col("unterminated"))
     grouped = assigned.groupBy(*FILE, "record_no").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "clean", "line_id"))).alias("parts")
     )
@@ -211,7 +225,19 @@ def bad_items(lines: DataFrame) -> DataFrame:
         .where(~F.col("__blank") & ~F.col("__object"))
         .select("line_id", *FILE, "line_no", F.lit("bad_json").alias("reason"))
     )
-    return bad_json.unionByName(bad_records(csv_records(lines)))
+    numbered = record_lines(lines)
+    return bad_json.unionByName(bad_records(csv_records(lines, numbered))).unionByName(unterminated_records(numbered))
+
+
+def unterminated_records(numbered: DataFrame) -> DataFrame:
+    """One quarantine item per file whose last record never closes its
+    quote, at that record's first line."""
+    return (
+        numbered.where("unterminated")
+        .groupBy(*FILE).agg(F.min(F.struct("line_no", "line_id")).alias("first"))
+        .select(F.col("first.line_id").alias("line_id"), *FILE, F.col("first.line_no").alias("line_no"),
+                F.lit("unterminated_quote").alias("reason"))
+    )
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -225,10 +251,15 @@ def inventory(lines: DataFrame) -> DataFrame:
         F.min_by(F.when(F.col("file_name").endswith(".csv"), _strip_cr(F.col("line"))), F.col("line_no"))
         .alias("header"),
     )
-    csv_counts = csv_records(lines).groupBy(*FILE).agg(
+    numbered = record_lines(lines)
+    record_counts = csv_records(lines, numbered).groupBy(*FILE).agg(
         F.count(F.when(F.col("n_fields") == F.col("n_columns"), 1)).alias("n_records"),
         F.count(F.when(F.col("n_fields") != F.col("n_columns"), 1)).alias("n_bad"),
     )
+    open_ends = unterminated_records(numbered).select(*FILE, F.lit(0).cast("long").alias("n_records"),
+                                                      F.lit(1).cast("long").alias("n_bad"))
+    csv_counts = record_counts.unionByName(open_ends).groupBy(*FILE).agg(
+        F.sum("n_records").alias("n_records"), F.sum("n_bad").alias("n_bad"))
     json_counts = (
         _json_line(jsonl_files(lines))
         .groupBy(*FILE)

@@ -169,3 +169,16 @@ def test_scan_file_bundle_follows_each_header(spark, data_dir):
                     expected.add((run_id, f, n) + values)
     got = {tuple(r) for r in B.scan_file_bundle(spark, root).collect()}
     assert got == expected
+
+
+def test_unterminated_quote_is_quarantined_not_gathered(spark):
+    from pairsmith.sources import bundles
+
+    # Made-up bundle file for the test: its third record opens a quote that never closes.
+    text = ["text,label", "a,1", '"b\nstill b",0', '"never closed,1', "tail line", "more tail"]
+    lines = [(i + 1, "own/b", "f.csv", i + 1, line) for i, line in enumerate("\n".join(text).split("\n"))]
+    df = spark.createDataFrame(lines, "line_id long, bundle string, file_name string, line_no long, line string")
+    rows = {r.record_no: (r.text, r.label) for r in bundles.csv_rows(df).collect()}
+    assert rows == {1: ("a", "1"), 2: ("b\nstill b", "0")}
+    bad = [tuple(r) for r in bundles.bad_items(df).collect()]
+    assert bad == [(5, "own/b", "f.csv", 5, "unterminated_quote")]
