@@ -299,3 +299,13 @@ def context_overflow_check(spark: SparkSession, root: str, tokenizer_file: str |
         "run_id", "row_id", tokens.alias("prompt_tokens"), "max_new_tokens", "context_length",
         ((tokens + F.col("max_new_tokens")) > F.col("context_length")).alias("overflow"),
     )
+
+
+# Reference SQL (DuckDB dialect): every sink round trip but CSV returns the
+# stand-in run output unchanged.
+STAND_IN_OUTPUT_SQL = """
+SELECT *,
+       'r-' || md5('Generate a response for: ' || coalesce(instruction, 'None')) AS generated_response,
+       'Generate a response for: ' || coalesce(instruction, 'None') AS prompt
+FROM source_rows
+"""

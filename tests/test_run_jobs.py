@@ -165,3 +165,10 @@ def test_lookup_skips_incomplete_and_missing(spark, root):
     outputs.save(rows, out_dir, "exp", "parquet")
     assert outputs.find(spark, out_dir, "exp")[1] == "csv"
     assert outputs.find(spark, out_dir, "exp", "parquet")[1] == "parquet"
+
+
+@pytest.mark.parametrize("job", [R.sink_jsonl, R.sink_parquet, R.sink_json_array])
+def test_sink_round_trip_matches_sql(spark, root, job):
+    from tests.oracle import assert_same
+
+    assert_same(job(spark, root), connect(root), R.STAND_IN_OUTPUT_SQL)
