@@ -53,11 +53,17 @@ def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_dataset_split(spark: SparkSession, root: str) -> DataFrame:
-    """Every split present, each read on its own with its filter pushed into
-    the scan, then stacked: equal to the whole snapshot as a bag of rows."""
+    """Every split present, each read on its own from the snapshot staged in
+    split folders (only that split's files are opened), then stacked: equal
+    to the whole snapshot as a bag of rows."""
+    from pairsmith.plans.storage import scratch_path
+
     df = rows(spark, root)
+    staged = scratch_path(spark, "staged-snapshot")
+    snapshot.stage_snapshot(df, staged)
     splits = df.select("dataset", "subset", "split").distinct().orderBy("dataset", "subset", "split").collect()
-    parts = [snapshot.read_split(df, r["dataset"], r["subset"], r["split"], check=False) for r in splits]
+    parts = [snapshot.read_staged_split(spark, staged, df.schema, r["dataset"], r["subset"], r["split"], check=False)
+             for r in splits]
     if not parts:
         return df.limit(0)
     out = parts[0]

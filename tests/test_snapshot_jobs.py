@@ -151,3 +151,20 @@ def test_staged_snapshot_files_open_only_their_split(spark, root, tmp_path):
         snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), first.dataset, None, "nope")
     with pytest.raises(ValueError, match="unknown dataset"):
         snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), "missing/name")
+
+
+def test_staged_split_prunes_other_folders(spark, root, tmp_path):
+    from pairsmith.sources import snapshot
+
+    df = J.rows(spark, root)
+    path = str(tmp_path / "staged")
+    snapshot.stage_snapshot(df, path)
+    first = df.select("dataset", "subset", "split").first()
+    got = snapshot.read_staged_split(spark, path, df.schema, first.dataset, first.subset, first.split)
+    assert got.schema == df.schema
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "isnotnull(dataset" in plan
+    assert f"(split#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    want = df.where((F.col("dataset") == first.dataset) & F.col("subset").eqNullSafe(first.subset)
+                    & (F.col("split") == first.split))
+    assert sorted(map(tuple, got.select("row_id").collect())) == sorted(map(tuple, want.select("row_id").collect()))
