@@ -53,23 +53,20 @@ def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_dataset_split(spark: SparkSession, root: str) -> DataFrame:
-    """Every split present, each read on its own from the snapshot staged in
-    split folders (only that split's files are opened), then stacked: equal
-    to the whole snapshot as a bag of rows."""
+    """Every split present, read from the snapshot staged in split folders.
+
+    The splits are selected by one predicate on the partition columns, so
+    the scan opens exactly the listed splits' files, once each -- the same
+    rows as reading each split on its own and stacking the results, without
+    a plan branch per split. Equal to the whole snapshot as a bag of rows.
+    """
     from pairsmith.plans.storage import scratch_path
 
     df = rows(spark, root)
     staged = scratch_path(spark, "staged-snapshot")
     snapshot.stage_snapshot(df, staged)
-    splits = df.select("dataset", "subset", "split").distinct().orderBy("dataset", "subset", "split").collect()
-    parts = [snapshot.read_staged_split(spark, staged, df.schema, r["dataset"], r["subset"], r["split"], check=False)
-             for r in splits]
-    if not parts:
-        return df.limit(0)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    splits = [tuple(r) for r in df.select("dataset", "subset", "split").distinct().collect()]
+    return snapshot.read_staged_splits(spark, staged, df.schema, splits)
 
 
 def text_as_string(spark: SparkSession, root: str, column: str = TEXT_COLUMN) -> DataFrame:

@@ -168,3 +168,21 @@ def test_staged_split_prunes_other_folders(spark, root, tmp_path):
     want = df.where((F.col("dataset") == first.dataset) & F.col("subset").eqNullSafe(first.subset)
                     & (F.col("split") == first.split))
     assert sorted(map(tuple, got.select("row_id").collect())) == sorted(map(tuple, want.select("row_id").collect()))
+
+
+def test_listed_splits_read_in_one_scan(spark, root, tmp_path):
+    from pairsmith.sources import snapshot
+
+    df = J.rows(spark, root)
+    path = str(tmp_path / "staged")
+    snapshot.stage_snapshot(df, path)
+    # Made-up split names with quotes and backslashes check the predicate's quoting.
+    wanted = [tuple(r) for r in df.select("dataset", "subset", "split").distinct().limit(3).collect()]
+    wanted.append(("it's", None, "a\\\\b"))
+    got = snapshot.read_staged_splits(spark, path, df.schema, wanted)
+    cond = None
+    for d, s, sp in wanted[:3]:
+        c = (F.col("dataset") == d) & F.col("subset").eqNullSafe(s) & (F.col("split") == sp)
+        cond = c if cond is None else cond | c
+    assert sorted(r.row_id for r in got.select("row_id").collect()) == sorted(
+        r.row_id for r in df.where(cond).select("row_id").collect())
