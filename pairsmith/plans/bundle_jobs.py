@@ -71,8 +71,13 @@ def union_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bundle_union_cap(spark: SparkSession, root: str, m: int | None = SOURCE_CAP) -> DataFrame:
-    """All bundles' CSV records stacked, then exactly ``m`` drawn with seed 42."""
-    return sampling.sample_exact(stacked_by_name(spark, root), m, seed=SEED, key=RECORD_KEY)
+    """All bundles' CSV records stacked, then exactly ``m`` drawn with seed 42.
+
+    The stacked records are saved once: the exact sample reads its input
+    more than once (bucket counts, then the cut).
+    """
+    stacked = save_and_reload(stacked_by_name(spark, root), "bundle-records")
+    return sampling.sample_exact(stacked, m, seed=SEED, key=RECORD_KEY)
 
 
 def listed_files(specs: DataFrame) -> DataFrame:
