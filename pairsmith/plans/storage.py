@@ -29,6 +29,9 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root
     sc = spark.sparkContext
+    set_by_context = sc._jsc.sc().getCheckpointDir()
+    if set_by_context.isDefined():
+        return set_by_context.get()
     master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
