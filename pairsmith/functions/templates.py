@@ -107,7 +107,7 @@ def _native(part: Part) -> bool:
     return _NATIVE_SPEC.match(part.spec) is not None
 
 
-def _pad(value: Column, fill_char: str, n: Column) -> Column:
+def _pad(fill_char: str, n: Column) -> Column:
     return F.repeat(F.lit(fill_char), F.greatest(n, F.lit(0)))
 
 
@@ -125,12 +125,12 @@ def _field_column(part: Part, text: Column) -> Column:
         align = m.group("align") or "<"
         missing = F.lit(width) - F.char_length(value)
         if align == "<":
-            value = F.concat(value, _pad(value, fill_char, missing))
+            value = F.concat(value, _pad(fill_char, missing))
         elif align == ">":
-            value = F.concat(_pad(value, fill_char, missing), value)
+            value = F.concat(_pad(fill_char, missing), value)
         else:
             left = F.floor(missing / 2).cast("int")
-            value = F.concat(_pad(value, fill_char, left), value, _pad(value, fill_char, missing - left))
+            value = F.concat(_pad(fill_char, left), value, _pad(fill_char, missing - left))
     return value
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pairsmith.functions import templates
 from pairsmith.functions.text import NULL_TEXT, text_of

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions.replies import json_string_at
 from pairsmith.operators import calls, http
-from pairsmith.operators.dedup import first_per_key
 from pairsmith.plans import upserts
 from pairsmith.plans.snapshot_jobs import rows as snapshot_rows
 from pairsmith.plans.snapshot_jobs import template_text
-from pairsmith.plans.storage import save_and_reload
 from pairsmith.sources.tables import read_table
 from pairsmith.operators import prompts
 
