@@ -15,7 +15,7 @@ TEMPLATES = [
     "Question: {text}\nAnswer:", "Keep {{braces}} literal. Task: {text}", "{text:.0}", "{text:05}", "",
 ]
 
-# Awkward texts: empty, spaces, backslashes, quotes, CRLF, braces, emoji,
+# Awkward texts made up for the test: empty, spaces, backslashes, quotes, CRLF, braces, emoji,
 # combining marks, right-to-left and CJK characters.
 TEXTS = ["", "  lead", "trail  ", "back\\slash", 'say "hi"', "it's", "a\r\nb", "{text}", "{0}", "😀 emoji",
          "é", "שלום", "漢字", "NA", "x" * 300, "​"]
