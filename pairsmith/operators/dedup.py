@@ -32,10 +32,27 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
     ``order`` should end in a unique column so the choice is repeatable.
     """
     rank = "__first_rank"
-    window = Window.partitionBy(*[_col(k) for k in key]).orderBy(*[_col(o) for o in order])
+    keys = [_col(k) for k in key]
+    window = Window.partitionBy(_key_hash(df, key), *keys).orderBy(*[_col(o) for o in order])
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) == 1).drop(rank)
 
 
+def _key_hash(df: DataFrame, key: Sequence[str]) -> Column:
+    """A 64-bit hash of the key, placed first in the window's partition
+    keys: the sort then orders by the hash and compares long texts only on
+    hash ties, while the exact key columns still decide equality. Floats
+    are normalized first (``-0.0`` to ``0.0``) so equal values hash alike."""
+    from pyspark.sql import types as T
+
+    parts = []
+    for k in key:
+        c = _col(k)
+        if isinstance(df.schema[k].dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
 def dedup_by_column(df: DataFrame, column: str, order: Sequence[str] = FILE_ORDER + ("row_id",)) -> DataFrame:
     """Keep the first whole row per exact value of ``column`` (nulls equal)."""
     if column not in df.columns:
