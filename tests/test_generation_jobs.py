@@ -75,3 +75,61 @@ def test_saved_responses_are_not_recomputed(spark, root):
     out = G.generate(spark, root)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PythonMapInArrow" not in plan and "MapInArrow" not in plan
+
+
+class RecordingBackend(Backend):
+    """Test backend that records loads, unloads and prompts as marker files,
+    and fails on the made-up prompt 'boom'."""
+
+    batch_size = 3
+
+    def _load_runtime(self):
+        import os
+        import uuid
+
+        self._id = uuid.uuid4().hex
+        open(os.path.join(self.options["folder"], f"load-{self._id}"), "w").close()
+
+    def _generate(self, prompts, seeds):
+        import os
+        import uuid
+
+        if "boom" in prompts:
+            raise RuntimeError("backend failed")
+        with open(os.path.join(self.options["folder"], f"call-{uuid.uuid4().hex}"), "w") as f:
+            f.write("\n".join(prompts))
+        return ["ok"] * len(prompts)
+
+    def _release_runtime(self):
+        import os
+
+        if getattr(self, "_id", None):
+            open(os.path.join(self.options["folder"], f"unload-{self._id}"), "w").close()
+
+
+def _markers(folder, kind):
+    import glob
+    import os
+
+    return sorted(os.path.basename(p).split("-", 1)[1] for p in glob.glob(f"{folder}/{kind}-*"))
+
+
+def test_one_load_per_task_one_call_per_row(spark, tmp_path):
+    folder = str(tmp_path)
+    df = spark.createDataFrame([(i, f"p{i}") for i in range(40)], "row_id long, prompt string").repartition(5)
+    out = inference.generate(df, BackendSpec(RecordingBackend, {"folder": folder})).collect()
+    assert len(out) == 40
+    loads, unloads = _markers(folder, "load"), _markers(folder, "unload")
+    assert loads == unloads and len(loads) == 5
+    import glob
+
+    prompts = [p for path in glob.glob(f"{folder}/call-*") for p in open(path).read().split("\n")]
+    assert sorted(prompts) == sorted(f"p{i}" for i in range(40))
+
+
+def test_backend_released_after_failure(spark, tmp_path):
+    folder = str(tmp_path)
+    df = spark.createDataFrame([(1, "a"), (2, "boom")], "row_id long, prompt string").coalesce(1)
+    with pytest.raises(Exception, match="backend failed"):
+        inference.generate(df, BackendSpec(RecordingBackend, {"folder": folder})).collect()
+    assert _markers(folder, "load") and _markers(folder, "load") == _markers(folder, "unload")
