@@ -172,3 +172,18 @@ def test_sink_round_trip_matches_sql(spark, root, job):
     from tests.oracle import assert_same
 
     assert_same(job(spark, root), connect(root), R.STAND_IN_OUTPUT_SQL)
+
+
+def test_command_line_runs_a_spec(spark, root, tmp_path, capsys):
+    import json
+
+    from pairsmith.__main__ import main
+
+    spec = R.first_valid(spark, root, lambda s: s.dataset_type == "huggingface" and not s.is_http)
+    assert main(["run", "--tables", root, "--run-id", str(spec.run_id), "--output-root", str(tmp_path),
+                 "--dry-run"]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["run_id"] == spec.run_id and counts["saved"] > 0
+    assert main(["validate", "--tables", root]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 60 and json.loads(lines[0])["run_id"] == 9000
