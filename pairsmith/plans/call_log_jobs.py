@@ -121,7 +121,8 @@ def resume_generation(spark: SparkSession, root: str, output: str | None = None,
     todo = latest.join(best, ["run_id", "row_id"], "left_anti")
     if upserts._exists(spark, output):
         todo = todo.join(upserts.read(spark, output).select("run_id", "row_id"), ["run_id", "row_id"], "left_anti")
-    fresh = http.generate_http(todo, spec, F.coalesce(F.col("model"), F.lit(MODEL))).select(
+    fresh = http.generate_http(todo, spec, F.coalesce(F.col("model"), F.lit(MODEL)),
+                               partitions=spark.sparkContext.defaultParallelism).select(
         "run_id", "row_id", "prompt", "generated_response", F.lit(False).alias("reused")
     )
     upserts.upsert(spark, output, reused.unionByName(fresh), ["run_id", "row_id"], [F.col("reused").desc()])
