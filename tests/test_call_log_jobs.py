@@ -166,3 +166,14 @@ def test_retry_rounds_stop_and_are_a_fixed_point(spark, root, tmp_path):
 
     again = C.drive_retry_rounds(spark, log_path, http.HttpSpec(endpoint="https://x.invalid", transport=Forbidden()))
     assert again.count() == len(final) and spark.read.parquet(log_path).count() == n_records
+
+
+def test_token_stays_out_of_plans(spark, monkeypatch):
+    # Made-up token for the test.
+    monkeypatch.setenv(http.TOKEN_VARIABLE, "made-up-token-123")
+    df = spark.createDataFrame([(1, "hello")], "row_id long, prompt string")
+    spec = http.HttpSpec(endpoint="https://service.invalid", transport=http.StandInTransport())
+    out = http.generate_http(df, spec, "m")
+    plans = out._jdf.queryExecution().toString()
+    assert "made-up-token-123" not in plans
+    assert out.first().generated_response.startswith("r-")
