@@ -186,3 +186,25 @@ def test_listed_splits_read_in_one_scan(spark, root, tmp_path):
         cond = c if cond is None else cond | c
     assert sorted(r.row_id for r in got.select("row_id").collect()) == sorted(
         r.row_id for r in df.where(cond).select("row_id").collect())
+
+
+def test_positions_do_not_depend_on_partitioning(spark, root):
+    from pairsmith.operators.ordering import dense_position
+
+    df = J.rows(spark, root).select("row_id", "dataset", "shard", "line_no")
+    order = ["dataset", "shard", "line_no", "row_id"]
+    a = {r.row_id: r.position for r in dense_position(df.coalesce(1), order, partitions=3).collect()}
+    b = {r.row_id: r.position for r in dense_position(df.repartition(11), order, partitions=7).collect()}
+    assert a == b and sorted(a.values()) == list(range(len(a)))
+
+
+def test_dedup_laws(spark, odd_root):
+    from pairsmith.operators import dedup
+
+    df = J.rows(spark, odd_root)
+    once = dedup.dedup_by_column(df, "instruction")
+    twice = dedup.dedup_by_column(once, "instruction")
+    ids_once = sorted(r.row_id for r in once.select("row_id").collect())
+    assert ids_once == sorted(r.row_id for r in twice.select("row_id").collect())
+    values = [r.instruction for r in once.select("instruction").collect()]
+    assert len(values) == len(set(values)) == df.select("instruction").distinct().count()
