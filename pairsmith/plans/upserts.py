@@ -35,15 +35,21 @@ def upsert(spark: SparkSession, table: str, records: DataFrame, key: Sequence[st
            order: Sequence[Column], buckets: int = 64) -> None:
     """Merge ``records`` into the bucketed table at ``table``.
 
-    ``order`` ranks candidates for one key, best first. The number of
-    touched buckets is at most ``buckets``, so the broadcast list of them is
-    bounded.
+    ``order`` ranks candidates for one key, best first. ``buckets`` applies
+    when the table is created and is recorded beside it; later upserts use
+    the recorded count, so a key always maps to the same bucket. Size it so
+    a bucket holds a few hundred megabytes: an upsert rewrites only the
+    buckets its records touch. The number of touched buckets is at most the
+    bucket count, so the broadcast list of them is bounded.
     """
     key = list(key)
+    created = not _exists(spark, table)
+    buckets = buckets if created else _recorded_buckets(spark, table, buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
     best_new = first_per_key(records, key, order).withColumn(BUCKET, bucket)
-    if not _exists(spark, table):
+    if created:
         best_new.write.partitionBy(BUCKET).parquet(table)
+        _record_buckets(spark, table, buckets)
         return
     # Stage the new records once: they may be costly (model responses), and
     # the merge below reads them twice.
@@ -65,6 +71,22 @@ def upsert(spark: SparkSession, table: str, records: DataFrame, key: Sequence[st
     )
 
 
+BUCKETS_FILE = "_bucket_count"
+
+
+def _record_buckets(spark: SparkSession, table: str, buckets: int) -> None:
+    from pairsmith.plans.outputs import _write_text_file
+
+    _write_text_file(spark, os.path.join(table, BUCKETS_FILE), str(int(buckets)))
+
+
+def _recorded_buckets(spark: SparkSession, table: str, default: int) -> int:
+    from pairsmith.plans.outputs import _read_text_file
+
+    text = _read_text_file(spark, os.path.join(table, BUCKETS_FILE))
+    return int(text) if text else default
+
+
 def read(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows, without the bucket column."""
     return spark.read.parquet(table).drop(BUCKET)

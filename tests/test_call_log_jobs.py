@@ -177,3 +177,12 @@ def test_token_stays_out_of_plans(spark, monkeypatch):
     plans = out._jdf.queryExecution().toString()
     assert "made-up-token-123" not in plans
     assert out.first().generated_response.startswith("r-")
+
+
+def test_upsert_keeps_the_recorded_bucket_count(spark, root):
+    records = C._counting_records(C.log(spark, root))
+    table = upserts.new_table(spark, "recorded")
+    upserts.upsert(spark, table, records, ["run_id", "row_id"], C.best_first(), buckets=16)
+    upserts.upsert(spark, table, records, ["run_id", "row_id"], C.best_first(), buckets=64)
+    got = upserts.read(spark, table)
+    assert got.count() == got.select("run_id", "row_id").distinct().count() == C.upsert_run_output(spark, root).count()
