@@ -1,0 +1 @@
+"""Column expressions: prompt text, templates, JSON request and reply fields."""

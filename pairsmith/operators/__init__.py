@@ -1,0 +1 @@
+"""DataFrame operators: sampling, dedup, ordering, prompts, inference, call logs, profiles, sketches."""

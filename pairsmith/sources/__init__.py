@@ -1,0 +1 @@
+"""Readers: named tables, snapshot splits, local files and uploaded bundles."""

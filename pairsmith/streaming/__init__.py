@@ -1,0 +1 @@
+"""Incremental dedup, generation, reply ingestion and running counts."""
