@@ -208,3 +208,20 @@ def test_dedup_laws(spark, odd_root):
     assert ids_once == sorted(r.row_id for r in twice.select("row_id").collect())
     values = [r.instruction for r in once.select("instruction").collect()]
     assert len(values) == len(set(values)) == df.select("instruction").distinct().count()
+
+
+def test_staged_snapshot_split_folders_with_subset(spark, root, tmp_path):
+    from pairsmith.sources import snapshot
+
+    rows = J.rows(spark, root).where(F.col("subset").isNotNull())
+    first = rows.select("dataset", "subset", "split").first()
+    part = rows.where((F.col("dataset") == first.dataset) & (F.col("subset") == first.subset))
+    base = tmp_path / "hub" / first.dataset / first.subset
+    for split in [r.split for r in part.select("split").distinct().collect()]:
+        part.where(F.col("split") == split).write.parquet(str(base / split))
+    got = snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), first.dataset, first.subset, first.split)
+    want = part.where(F.col("split") == first.split)
+    assert sorted(r.row_id for r in got.select("row_id").collect()) == sorted(
+        r.row_id for r in want.select("row_id").collect())
+    with pytest.raises(ValueError, match="subset 'nope'"):
+        snapshot.read_snapshot_files(spark, str(tmp_path / "hub"), first.dataset, "nope", first.split)
