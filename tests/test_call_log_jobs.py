@@ -186,3 +186,13 @@ def test_upsert_keeps_the_recorded_bucket_count(spark, root):
     upserts.upsert(spark, table, records, ["run_id", "row_id"], C.best_first(), buckets=64)
     got = upserts.read(spark, table)
     assert got.count() == got.select("run_id", "row_id").distinct().count() == C.upsert_run_output(spark, root).count()
+
+
+def test_completion_request_bodies(spark, root):
+    from pairsmith.plans import snapshot_jobs
+
+    bodies = {r.row_id: json.loads(r.body) for r in C.completion_request(spark, root, model="m-1").collect()}
+    prompts = {r.row_id: r.prompt for r in snapshot_jobs.build_prompts(spark, root).collect()}
+    assert set(bodies) == set(prompts)
+    for row_id, body in bodies.items():
+        assert body == {"model": "m-1", "prompt": prompts[row_id], "max_tokens": 512, "temperature": 0.7}
