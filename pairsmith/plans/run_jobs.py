@@ -105,7 +105,8 @@ def source_dispatch(spark: SparkSession, root: str, files_root: str | None = Non
     Counts come from one aggregation per source kind over the whole table,
     joined to the specs: split sizes for hub specs, record counts of the
     listed files for bundle specs. Local paths are looked up under
-    ``files_root`` (the tables folder by default).
+    ``files_root`` (the tables folder by default); each file found is read
+    in its spec's format and counted.
     """
     specs = read_table(spark, root, SPECS)
     snapshot = read_table(spark, root, "source_rows")
@@ -126,9 +127,21 @@ def source_dispatch(spark: SparkSession, root: str, files_root: str | None = Non
     kaggle = listed.join(records, ["bundle", "file_name"], "left").groupBy("run_id").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("bundle_rows")
     )
-    local_paths = [r.path for r in specs.where(F.col("dataset_type") == "local").select("path").collect()]
+    from pairsmith.sources import files
+
+    local = specs.where(F.col("dataset_type") == "local").select("run_id", "path", "file_format").collect()
     base = files_root or root
-    present = [p for p in local_paths if p and outputs.exists(spark, p if p.startswith("/") else f"{base}/{p}")]
+    present, local_rows = [], []
+    for spec_row in local:
+        p = spec_row.path
+        full = p if p and p.startswith("/") else f"{base}/{p}"
+        if not p or not outputs.exists(spark, full):
+            continue
+        present.append(p)
+        fmt = (spec_row.file_format or "csv").lower()
+        if fmt in files.FORMATS:
+            local_rows.append((spec_row.run_id, files.read_local(spark, full, fmt).count()))
+    local_counts = spark.createDataFrame(local_rows, "run_id long, local_rows long")
     kind = F.col("dataset_type")
     error = (
         F.when(~kind.isin("huggingface", "kaggle", "local"), F.lit("unknown_type"))
@@ -139,9 +152,10 @@ def source_dispatch(spark: SparkSession, root: str, files_root: str | None = Non
         .when((kind == "local") & ~F.coalesce(F.col("path").isin(*present) if present else F.lit(False),
                                               F.lit(False)), F.lit("not_found"))
     )
-    n_rows = F.when(kind == "huggingface", F.col("hub_rows")).when(kind == "kaggle", F.col("bundle_rows"))
+    n_rows = (F.when(kind == "huggingface", F.col("hub_rows")).when(kind == "kaggle", F.col("bundle_rows"))
+              .when(kind == "local", F.col("local_rows")))
     return (
-        specs.join(hub, "run_id", "left").join(kaggle, "run_id", "left")
+        specs.join(hub, "run_id", "left").join(kaggle, "run_id", "left").join(local_counts, "run_id", "left")
         .select("run_id", kind.alias("source"), error.alias("error"), n_rows.alias("n_rows"))
         .select("run_id", "source", F.when(F.col("error").isNull(), F.col("n_rows")).cast("long").alias("n_rows"),
                 "error")

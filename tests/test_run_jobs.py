@@ -187,3 +187,12 @@ def test_command_line_runs_a_spec(spark, root, tmp_path, capsys):
     assert main(["validate", "--tables", root]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 60 and json.loads(lines[0])["run_id"] == 9000
+
+
+def test_source_dispatch_counts_present_local_files(spark, root, tmp_path):
+    folder = tmp_path / "data" / "local"
+    folder.mkdir(parents=True)
+    (folder / "upload_000.csv").write_text("text\na\nb\nc\n", encoding="utf-8")
+    got = {r.run_id: (r.n_rows, r.error) for r in R.source_dispatch(spark, root, files_root=str(tmp_path)).collect()}
+    assert got[9000] == (3, None)
+    assert got[9011] == (None, "not_found")
