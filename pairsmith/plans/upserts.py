@@ -38,9 +38,9 @@ def upsert(spark: SparkSession, table: str, records: DataFrame, key: Sequence[st
     ``order`` ranks candidates for one key, best first. ``buckets`` applies
     when the table is created and is recorded beside it; later upserts use
     the recorded count, so a key always maps to the same bucket. Size it so
-    a bucket holds a few hundred megabytes: an upsert rewrites only the
-    buckets its records touch. The number of touched buckets is at most the
-    bucket count, so the broadcast list of them is bounded.
+    a bucket holds a few hundred megabytes: an upsert reads and rewrites
+    only the buckets its records touch (a partition filter on their ids,
+    which number at most the bucket count).
     """
     key = list(key)
     created = not _exists(spark, table)
@@ -56,9 +56,12 @@ def upsert(spark: SparkSession, table: str, records: DataFrame, key: Sequence[st
     staged_new = scratch_path(spark, "upsert-records")
     best_new.write.parquet(staged_new)
     updates = spark.read.parquet(staged_new)
-    current = spark.read.parquet(table)
-    touched = updates.select(BUCKET).distinct()
-    old = current.join(F.broadcast(touched), BUCKET, "left_semi")
+    # The touched bucket ids are at most the bucket count; as a literal
+    # filter on the partition column they prune the scan to those folders.
+    touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
     merged = first_per_key(old.unionByName(updates), key, order)
     staged = scratch_path(spark, "upsert-staging")
     merged.write.partitionBy(BUCKET).parquet(staged)
