@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import language_id
+from pairsmith.llm import language_id, sharding
+from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
 
@@ -25,3 +26,21 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     net = language_id.fit(docs.where(~_held_out(0, 5)))
     return language_id.predict(docs.select("doc_id", "text"), net).select("doc_id", _held_out(0, 5).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard and place in it, with shards of near equal bytes.
+
+    A document counts its UTF-8 bytes plus 16 for its header. ``law`` names
+    what the shards keep equal; ``grown_shard`` is null because balancing by
+    bytes may move any slot when a shard is added.
+    """
+    text = F.coalesce("text", F.lit(""))
+    records = sharding.with_slots(read_table(spark, sf_dir, "documents"), ["doc_id", "text"]).select(
+        "doc_id", "virtual_slot", (F.octet_length(text).cast("long") + 16).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    records = save_and_reload(records, "shard-records")
+    loads = sharding.slot_loads(records)
+    slot_map = sharding.first_map(loads, shards)
+    sharding.save_map(spark, scratch_path(spark, "slot-map"), slot_map)
+    placed = sharding.place(records, slot_map, loads, ["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
