@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import language_id, sharding
+from pairsmith.llm import language_id, near_copies, sharding
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -44,3 +44,10 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataF
     sharding.save_map(spark, scratch_path(spark, "slot-map"), slot_map)
     placed = sharding.place(records, slot_map, loads, ["doc_id", "size", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-copy group of every document: texts whose sets of four-word
+    shingles are 80 % alike or more belong together, also through others."""
+    found = near_copies.near_copy_groups(read_table(spark, sf_dir, "documents"), size=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")

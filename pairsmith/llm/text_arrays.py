@@ -117,3 +117,29 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * _STEP + words[k:k + n]
     return mix(total)
+
+
+def row_groups(bounds: np.ndarray, size: int = 4 * SLICE_BYTES) -> list[tuple[int, int]]:
+    """Consecutive row ranges of about ``size`` bytes; a longer row is alone."""
+    out, first = [], 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+        out.append((first, last))
+        first = last
+    return out
+
+
+def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int):
+    """For each text, the sorted distinct hashes of its runs of ``size``
+    lower-cased words; a shorter text counts as one run, an empty one as none."""
+    data, bounds = utf8(column)
+    for first, last in row_groups(bounds):
+        rows = bounds[first:last + 1]
+        starts, ends = word_spans(data, rows)
+        words, at = word_hashes(data, starts, ends), row_word_bounds(rows, starts)
+        runs = shingle_hashes(words, size)
+        for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+            if b - a >= size:
+                yield np.unique(runs[a:b - size + 1])
+            else:
+                yield shingle_hashes(words[a:b], b - a) if b > a else words[:0]
