@@ -14,6 +14,12 @@ def _towards_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(low, "node")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other, which itself hangs on none."""
+    ends = edges.select("node", F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(edges.select("near", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs + holds > 1 and hangs > 0").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Each linked node (``node``) and the smallest node that it can reach
     (``component``), for edges ``a``, ``b``. Nodes without edges don't appear.
@@ -24,15 +30,10 @@ def components(edges: DataFrame) -> DataFrame:
     Every pass is saved, so a lost executor repeats one pass at most.
     """
     edges = save_and_reload(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), "components")
-    seen = None
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
         larger = _towards_smallest(both).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near"))
         hung = _towards_smallest(larger.distinct())
         edges = hung.where("near <> low").select(F.col("near").alias("node"), F.col("low").alias("near")).union(hung.select("node", F.col("low").alias("near"))).distinct()
         edges = save_and_reload(edges, "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     return edges.select("node", F.col("near").alias("component")).union(edges.select("near", "near").distinct())

@@ -64,11 +64,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bands(values: np.ndarray) -> np.ndarray:
-    """One bucket key for each band; the band's number is part of the key."""
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in values.reshape(BANDS, -1).T:
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
-    return key
+    """Bucket keys of each row of signatures, one for each band; the band's
+    number is part of the key."""
+    key = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(values), axis=0)
+    values = values.reshape(len(values), BANDS, -1)
+    for k in range(values.shape[2]):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
+    return key.view(np.int64)
+
+
+def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """A hash of each non-empty set."""
+    first = np.cumsum([0, *(len(s) for s in sets)])[:-1]
+    return mix(np.add.reduceat(mix(np.concatenate(sets) * np.uint64(3)), first)).view(np.int64)
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -76,15 +84,14 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     a text without words has 0 shingles, no node and no bands."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, node, bands = [], [], []
-            for shingles in shingle_sets(batch["text"], size):
-                count.append(len(shingles))
-                if len(shingles):
-                    node.append(int(mix(mix(shingles * np.uint64(3)).sum(keepdims=True)).view(np.int64)[0]))
-                    bands.append(_bands(signature(shingles)).view(np.int64))
-                else:
-                    node.append(None)
-                    bands.append(None)
+            sets = list(shingle_sets(batch["text"], size))
+            full = [s for s in sets if len(s)]
+            node, bands = iter(()), iter(())
+            if full:
+                node, bands = iter(_set_hashes(full).tolist()), iter(_bands(np.stack([signature(s) for s in full])))
+            count = [len(s) for s in sets]
+            node = [next(node) if n else None for n in count]
+            bands = [next(bands) if n else None for n in count]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(count, pa.int64()), pa.array(node, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "node", "bands"])
 
     ship_package(docs.sparkSession)

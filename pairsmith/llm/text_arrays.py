@@ -140,6 +140,7 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int):
         runs = shingle_hashes(words, size)
         for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
             if b - a >= size:
-                yield np.unique(runs[a:b - size + 1])
+                found = np.sort(runs[a:b - size + 1])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
             else:
                 yield shingle_hashes(words[a:b], b - a) if b > a else words[:0]
