@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import language_id, near_copies, sharding
+from pairsmith.llm import decontamination, language_id, near_copies, sharding
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -51,3 +51,11 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     shingles are 80 % alike or more belong together, also through others."""
     found = near_copies.near_copy_groups(read_table(spark, sf_dir, "documents"), size=4, percent=80)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found in a document: a row for each pair, with the
+    similarity, the word where the passage starts and the item's length."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
