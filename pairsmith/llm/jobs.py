@@ -7,10 +7,12 @@ every whole text.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, language_id, near_copies, sharding
+from pairsmith.llm import decontamination, language_id, near_copies, piece_encoding, sharding
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -59,3 +61,16 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Token count and digests of every document's piece ids and of the text
+    that they decode to. ``model_path`` defaults to the 32k merge vocabulary in
+    the folder that ``TOKENIZER_DIR`` names."""
+    model = piece_encoding.read_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", piece_encoding.encoded(spark, F.col("text"), model).alias("pieces"))
+    return docs.select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
