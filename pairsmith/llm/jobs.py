@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, language_id, near_copies, piece_encoding, sharding
+from pairsmith.llm import decontamination, language_id, near_copies, piece_encoding, quality_rules, sharding
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -74,3 +74,12 @@ def document_pieces(spark: SparkSession, sf_dir: str, model_path: str | None = N
         F.size("pieces.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it stays: short or
+    repetitive texts fail at once, others when boilerplate of their source makes
+    up most of them."""
+    judged = quality_rules.judge(read_table(spark, sf_dir, "documents"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~F.col("depleted")).alias("kept"), "words_removed")
