@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, language_id, near_copies, piece_encoding, quality_rules, sharding, url_filter
+from pairsmith.llm import decontamination, language_id, near_copies, personal_data, piece_encoding, quality_rules, sharding, url_filter
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -98,3 +98,18 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, and by which rule."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the
+    patterns find, and all spans, including those that the trained field adds,
+    as ``kind:start:end``."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.found_spans(docs, personal_data.fit(docs)).alias("found"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = {f"n_{name}": F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
+    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.concat("found.base", "found.added")).alias("spans"))
