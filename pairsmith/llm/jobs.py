@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, language_id, near_copies, personal_data, piece_encoding, quality_rules, sharding, url_filter
+from pairsmith.llm import decontamination, language_id, near_copies, personal_data, piece_encoding, quality_rules, repeated_passages, sharding, url_filter
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -113,3 +113,11 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = {f"n_{name}": F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.concat("found.base", "found.added")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere too, in strings of 200 bytes,
+    and a digest of what remains."""
+    docs = read_table(spark, sf_dir, "documents")
+    cleaned = repeated_passages.without_repeats(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return repeated_passages.per_document(docs, cleaned).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

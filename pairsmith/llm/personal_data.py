@@ -71,7 +71,10 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
                 else:
                     digits = "".join(_DIGITS.findall(m[0]))
                     good = 14 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 10 <= len(digits) <= 15
-                found.append((m.start(), kind, m.end())) if good else failed.append(m.span())
+                if good:
+                    found.append((m.start(), kind, m.end()))
+                elif kind != 2 or len(digits) >= 14:
+                    failed.append(m.span())
     return sorted(found), failed
 
 
