@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import decontamination, language_id, near_copies, personal_data, piece_encoding, quality_rules, repeated_passages, sharding, url_filter
+from pairsmith.llm import byte_model, decontamination, language_id, near_copies, personal_data, piece_encoding, quality_rules, repeated_passages, sharding, url_filter
+from pairsmith.llm.text_units import text_key
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
 
@@ -121,3 +122,12 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     cleaned = repeated_passages.without_repeats(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
     return repeated_passages.per_document(docs, cleaned).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is, by word frequencies and by the byte model,
+    both learned from the documents outside the held-out seventh."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored, tokens = byte_model.scored_texts(docs, ~_held_out(2, 7))
+    rows = docs.select("doc_id", _held_out(2, 7).alias("held_out"), text_key().alias("text_key"))
+    return rows.join(scored, "text_key").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
