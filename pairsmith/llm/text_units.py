@@ -77,7 +77,8 @@ def messages(unit: int, buckets: np.ndarray, *facts: np.ndarray) -> pa.Table:
     order = np.argsort(buckets, kind="stable")
     held, start = np.unique(buckets[order], return_index=True)
     facts = [f[order] for f in facts]
-    parts = [b"".join(f[a:b].tobytes() for f in facts) for a, b in zip(start, [*start[1:], len(order)], strict=True)]
+    ends = np.append(start, len(order))[1:]
+    parts = [b"".join(f[a:b].tobytes() for f in facts) for a, b in zip(start, ends, strict=True)]
     return pa.table({"unit": pa.array([unit] * len(held), pa.int32()), "bucket": pa.array(held, pa.int32()), "facts": pa.array(parts, pa.binary())})
 
 
