@@ -26,6 +26,14 @@ from pairsmith.functions.shipping import ship_package
 from pairsmith.operators.backends import BackendSpec
 
 RESPONSE = "generated_response"
+ROWS_PER_TASK = 5_000
+
+
+def task_count(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Inference tasks for ``df``: one for each ``rows_per_task`` rows, so that a
+    failed task repeats a bounded number of model calls, and one for each task
+    slot at least."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
 
 
 def _apply(batches: Iterator[pa.RecordBatch], spec: BackendSpec, prompt: str, seed: str | None,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsmith.functions.replies import json_string_at
-from pairsmith.operators import calls, http
+from pairsmith.operators import calls, http, inference
 from pairsmith.plans import upserts
 from pairsmith.plans.snapshot_jobs import rows as snapshot_rows
 from pairsmith.plans.snapshot_jobs import template_text
@@ -122,7 +122,7 @@ def resume_generation(spark: SparkSession, root: str, output: str | None = None,
     if upserts._exists(spark, output):
         todo = todo.join(upserts.read(spark, output).select("run_id", "row_id"), ["run_id", "row_id"], "left_anti")
     fresh = http.generate_http(todo, spec, F.coalesce(F.col("model"), F.lit(MODEL)),
-                               partitions=spark.sparkContext.defaultParallelism).select(
+                               partitions=inference.task_count(todo)).select(
         "run_id", "row_id", "prompt", "generated_response", F.lit(False).alias("reused")
     )
     upserts.upsert(spark, output, reused.unionByName(fresh), ["run_id", "row_id"], [F.col("reused").desc()])

@@ -32,15 +32,10 @@ def prompted_rows(spark: SparkSession, root: str) -> DataFrame:
     return df.select("row_id", prompts.prompt_column(df, RUN_TEMPLATE, TEXT_COLUMN).alias("prompt"))
 
 
-def slots(spark: SparkSession) -> int:
-    """Inference tasks: one per task slot. Model calls cost per row, and a
-    small input file would otherwise be a single scan task."""
-    return spark.sparkContext.defaultParallelism
-
-
 def _run(spark: SparkSession, root: str, backend: str, options: dict) -> DataFrame:
     spec = BackendSpec(backend, {"model_name": MODEL, **options})
-    out = inference.generate(prompted_rows(spark, root), spec, partitions=slots(spark))
+    rows = prompted_rows(spark, root)
+    out = inference.generate(rows, spec, partitions=inference.task_count(rows))
     return save_and_reload(out.select("row_id", "prompt", "generated_response"), "responses")
 
 
@@ -69,7 +64,7 @@ def generate_seeded(spark: SparkSession, root: str, seed: int = 42, dry_run: boo
     with the prompt, so a rerun gives the same responses on any layout."""
     rows = prompted_rows(spark, root).withColumn("row_seed", seed_of_key(seed, F.col("row_id")))
     spec = BackendSpec("digest", {"model_name": MODEL, "dry_run": dry_run})
-    out = inference.generate(rows, spec, seed="row_seed", partitions=slots(spark))
+    out = inference.generate(rows, spec, seed="row_seed", partitions=inference.task_count(rows))
     return save_and_reload(out.select("row_id", "row_seed", "prompt", "generated_response"), "responses")
 
 
@@ -78,7 +73,8 @@ def generate_http(spark: SparkSession, root: str, endpoint: str = "https://compl
     """One completion request per row. Without a transport, the stand-in
     transport answers locally; pass ``UrllibTransport()`` for a real service."""
     spec = http.HttpSpec(endpoint=endpoint, transport=transport or http.StandInTransport())
-    out = http.generate_http(prompted_rows(spark, root), spec, model, partitions=slots(spark))
+    rows = prompted_rows(spark, root)
+    out = http.generate_http(rows, spec, model, partitions=inference.task_count(rows))
     return save_and_reload(out.select("row_id", "prompt", "generated_response"), "responses")
 
 

@@ -5,14 +5,15 @@ A bundle ``owner/slug`` is a set of files (``train.csv``, ``extra.csv``,
 with ``(bundle, file_name, line_no, line)``. This module turns those lines
 back into records without ever gathering a whole file in one place:
 
-* **CSV.** A line starts a new record exactly when an even number of quote
-  characters precede it in its file (doubled quotes add two, so they never
-  change the parity). That count is a running total over the file
-  (:func:`pairsmith.operators.ordering.running_total`, chunked so a huge
-  file spreads over many tasks); a second running total numbers the
-  records. Both run over a narrow, saved table of per-line facts, so the
-  line text itself is read once and shuffled twice. Lines are then grouped per record -- a few lines each -- and the
-  record text is split into fields by Python's ``csv`` module in an
+* **CSV.** A quote opens a field only at the field's start, so whether a
+  line ends inside quotes depends on the line and on how it began. Both cases
+  are worked out for every line by itself. Most lines that hold quotes end the
+  same way in either case; the others keep or flip the state. Running totals
+  over the file (:func:`pairsmith.operators.ordering.running_total`, chunked so
+  a huge file spreads over many tasks) then give each line's real state, and
+  another one numbers the records. They run over a narrow, saved table of
+  per-line facts. Lines are then grouped per record -- a few lines each -- and
+  the record text is split into fields by Python's ``csv`` module in an
   Arrow-batched UDF. Each file is read with its own header, so columns are
   matched by name, never by position. A carriage return just before a line
   break outside quotes is dropped; empty, ``NA`` and ``null`` fields are
@@ -46,6 +47,13 @@ JSONL_COLUMNS = ("text", "label", "source", "lang")
 # Field values read as null in bundle CSV files.
 CSV_NULLS = ("", "NA", "null")
 
+_IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_IN_QUOTES}"[^,]*+|(?!")[^,]*+)'
+_LEFT_OPEN = f'(?:{_FIELD},)*+"{_IN_QUOTES}'
+# Lines that end inside quotes, when they begin outside or inside of them.
+OPENS = rf"^{_LEFT_OPEN}\z"
+STAYS_OPEN = rf'^{_IN_QUOTES}(?:"[^,]*+,{_LEFT_OPEN})?+\z'
+
 
 def csv_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(".csv"))
@@ -62,32 +70,35 @@ def _strip_cr(line: Column) -> Column:
 def record_marks(lines: DataFrame) -> DataFrame:
     """(bundle, file_name, line_no, record_no, open_after) of every CSV line.
 
-    Only narrow per-line facts are needed to find records -- the number of
-    quote characters and whether the line is empty -- so they are computed
-    in one pass over the lines and saved once. Both running totals (quotes
-    before each line, then record starts) run over that narrow table.
     ``record_no`` is 1-based among the data records of the file; header and
     blank lines outside quotes get null. ``open_after`` tells whether the
-    line ends inside a quoted field.
+    line ends inside a quoted field. The line text is read once, for the saved
+    per-line facts that everything else runs on.
     """
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     marks = save_and_reload(
-        csv_files(lines).select(*FILE, "line_no", quotes.cast("long").alias("quotes"),
-                                F.col("line").isin("", "\r").alias("empty")),
+        csv_files(lines).select(*FILE, "line_no", F.col("line").isin("", "\r").alias("empty"),
+                                F.col("line").rlike(OPENS).alias("opens"), F.col("line").rlike(STAYS_OPEN).alias("stays")),
         "csv-line-marks",
     )
-    counted = running_total(marks, FILE, "line_no", "quotes", "__quotes_through")
-    open_before = ((F.col("__quotes_through") - F.col("quotes")) % 2) == 1
+    fixed, flips = F.col("opens") == F.col("stays"), F.col("opens") & ~F.col("stays")
+    marks = marks.withColumns({"__fixed": fixed.cast("long"), "__flip": flips.cast("long")})
+    counted = running_total(running_total(marks, FILE, "line_no", "__fixed", "__settled"), FILE, "line_no", "__flip", "__flips")
+    # After its last settled line, a file's state changes with each flip.
+    settled = counted.where("__fixed = 1").select(
+        *FILE, F.col("__settled").alias("__before"), (F.col("opens").cast("long") + F.col("__flips")).alias("__base"))
+    before = counted.withColumn("__before", F.col("__settled") - F.col("__fixed")).join(settled, [*FILE, "__before"], "left")
+    open_before = (F.coalesce("__base", F.lit(0)) + F.col("__flips") - F.col("__flip")) % 2 == 1
     flagged = (
-        counted.withColumn("open_before", open_before)
-        .withColumn("open_after", (F.col("__quotes_through") % 2) == 1)
+        before.withColumn("open_before", open_before)
+        .withColumn("open_after", F.when(F.col("open_before"), F.col("stays")).otherwise(F.col("opens")))
         .withColumn("__start", ((~F.col("open_before")) & (F.col("line_no") > 1) & ~F.col("empty")).cast("long"))
+        .drop("__before", "__base", "__settled", "__flips")
     )
     numbered = running_total(flagged, FILE, "line_no", "__start", "record_no")
     blank = ((~F.col("open_before")) & F.col("empty")) | (F.col("line_no") == F.lit(1))
     # A quote left open at the end of a file makes its last record run to
     # the end; such a record is flagged rather than gathered into one task.
-    ends = marks.groupBy(*FILE).agg((F.sum("quotes") % 2 == 1).alias("__open_at_end"))
+    ends = flagged.groupBy(*FILE).agg(F.max_by("open_after", "line_no").alias("__open_at_end"))
     last = flagged.groupBy(*FILE).agg(F.sum("__start").alias("__records"))
     return (
         numbered.join(ends, FILE).join(last, FILE)

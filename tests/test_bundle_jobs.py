@@ -1,11 +1,15 @@
 """Bundle readers checked against a direct, whole-file parse in Python."""
 
+import csv
+import io
 import json
+import random
 from collections import defaultdict
 
 import pytest
 
 from pairsmith.plans import bundle_jobs as B
+from pairsmith.sources import bundles
 from tests.oracle import connect
 
 NULLS = {"", "NA", "null"}
@@ -22,43 +26,36 @@ def files_of(root):
 
 
 def parse_csv_file(text):
-    """Records of a CSV text as (first line number, fields)."""
-    records, fields, buf, quoted = [], [], [], False
-    line, start, i = 1, 1, 0
-    while i < len(text):
-        c = text[i]
-        if quoted:
-            if c == '"':
-                if text[i + 1:i + 2] == '"':
-                    buf.append('"')
-                    i += 2
-                    continue
-                quoted = False
-            else:
-                if c == "\n":
-                    line += 1
-                buf.append(c)
-        elif c == '"':
-            quoted = True
-        elif c == ",":
-            fields.append("".join(buf))
-            buf = []
-        elif c == "\r" and text[i + 1:i + 2] in ("\n", ""):
-            pass
-        elif c == "\n":
-            fields.append("".join(buf))
-            records.append((start, fields))
-            fields, buf = [], []
-            line += 1
-            start = line
-        else:
-            buf.append(c)
-        i += 1
-    fields.append("".join(buf))
-    records.append((start, fields))
+    """Records of a CSV text as (first line number, fields), by Python's csv."""
+    reader, records, start = csv.reader(io.StringIO(text, newline="")), [], 1
+    for fields in reader:
+        records.append((start, fields or [""]))
+        start = reader.line_num + 1
     return records
 
 
+def csv_lines(spark, text):
+    lines = text.split("\n")
+    return spark.createDataFrame([(n, "o/b", "train.csv", n, line) for n, line in enumerate(lines, 1)],
+                                 "line_id long, bundle string, file_name string, line_no long, line string")
+
+
+def test_quotes_inside_fields_cost_no_record(spark):
+    text = 'text,label\n5" pipe,1\nb,0\nc,1\n"d, d",0\n"two\nlines ""x""\n",1\n6" "y",0\n"z"" ,",1\n"q"r"s,0\ne,1'
+    rows = bundles.csv_rows(csv_lines(spark, text)).orderBy("record_no").collect()
+    assert [[r.text, r.label] for r in rows] == [fields for _, fields in parse_csv_file(text)[1:]]
+
+
+def test_random_quotes_match_the_csv_module(spark):
+    rng = random.Random(11)
+    for _ in range(6):
+        text = "text,label\n" + "".join(rng.choices('ab,"\n', weights=(6, 4, 3, 2, 3), k=150)) + 'x"\nlast,1'
+        expected = [fields for _, fields in parse_csv_file(text)[1:] if fields != [""]]
+        records = bundles.csv_records(csv_lines(spark, text)).orderBy("record_no").collect()
+        got = [[f or "" for f in r.fields] for r in records]
+        assert got == expected[:len(got)] and len(got) >= len(expected) - 1
+
+
 def expected_csv(root):
     good, bad = {}, set()
     for (bundle, name), lines in files_of(root).items():

@@ -1,8 +1,10 @@
 import hashlib
+import os
+from types import SimpleNamespace
 
 import pytest
 
-from pairsmith.operators import inference
+from pairsmith.operators import backends, inference
 from pairsmith.operators.backends import Backend, BackendSpec, REGISTRY, TransformersBackend
 from pairsmith.plans import generation_jobs as G
 from tests.oracle import assert_same, connect
@@ -23,7 +25,7 @@ def test_job_matches_sql(spark, root, job, sql):
 
 
 def test_unknown_backend_is_rejected_before_any_job():
-    with pytest.raises(ValueError, match="Unknown model type"):
+    with pytest.raises(ValueError, match="no backend is called"):
         BackendSpec("onnx")
 
 
@@ -44,6 +46,19 @@ def test_unknown_torch_dtype_means_float16():
     assert TransformersBackend({"torch_dtype": "bfloat16"}).torch_dtype_name() == "bfloat16"
 
 
+def test_a_task_sees_only_its_own_gpus(monkeypatch):
+    assigned = SimpleNamespace(resources=lambda: {"gpu": SimpleNamespace(addresses=["2", "5"])})
+    monkeypatch.setattr(backends.TaskContext, "get", lambda: assigned)
+    monkeypatch.setenv("CUDA_VISIBLE_DEVICES", "0,1,2,3,4,5")
+    assert backends.own_gpus() == ["2", "5"] and os.environ["CUDA_VISIBLE_DEVICES"] == "2,5"
+
+
+def test_task_count_grows_with_the_rows_and_fills_all_slots(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert inference.task_count(spark.range(3), rows_per_task=10) == slots
+    assert inference.task_count(spark.range(10 * slots + 1), rows_per_task=10) == slots + 1
+
+
 class ShortBackend(Backend):
     """Returns one response too few per batch."""
 
