@@ -51,8 +51,8 @@ def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     decode to the text again. The vocabulary is in the folder that the
     environment variable ``TOKENIZER_DIR`` names."""
     model = piece_encoding.read_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = docs.withColumn("pieces", piece_encoding.encoded(spark, F.col("text"), model))
-    return found.select(*docs.columns, F.col("pieces.ids").alias("piece_ids"), (F.col("pieces.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    found = piece_encoding.with_pieces(docs, model)
+    return found.select(*docs.columns, "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [

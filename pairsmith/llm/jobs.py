@@ -69,12 +69,12 @@ def document_pieces(spark: SparkSession, sf_dir: str, model_path: str | None = N
     that they decode to. ``model_path`` defaults to the 32k merge vocabulary in
     the folder that ``TOKENIZER_DIR`` names."""
     model = piece_encoding.read_model(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", piece_encoding.encoded(spark, F.col("text"), model).alias("pieces"))
+    docs = piece_encoding.with_pieces(read_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
     return docs.select(
         "doc_id",
-        F.size("pieces.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

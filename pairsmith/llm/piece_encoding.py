@@ -20,13 +20,13 @@ from itertools import chain
 
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pairsmith.functions.shipping import ship_package
 
 SPACE = "▁"
-CACHED_PARTS = 800_000
+CACHED_PARTS = 300_000
 LONG_PART = 60
 TEXTS_AT_ONCE = 500
 NEVER = float("-inf")
@@ -139,23 +139,26 @@ def read_model(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
-def encoded(spark: SparkSession, text: Column, model: bytes) -> Column:
-    """Column ``struct<ids, decoded>``: the ids of each whole text with the end
-    id last, and the text that they decode to. A null counts as empty."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` (text) with ``piece_ids``, the ids of each whole text with the end
+    id last, and ``decoded``, the text that they decode to.
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def encode_batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    A null text counts as empty. Columns of those names are replaced. Results
+    leave a task in small batches, so it holds few encoded texts at a time.
+    """
+    docs = docs.drop("piece_ids", "decoded")
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
         end = encoder.library.eos_id()
-        for column in columns:
-            ids, decoded = [pa.array([], pa.list_(pa.int32()))], []
-            for at in range(0, len(column), TEXTS_AT_ONCE):
-                texts = [t or "" for t in column.slice(at, TEXTS_AT_ONCE).to_pylist()]
-                rows = [[*chain.from_iterable(row), end] for row in encoder.encode(texts)]
-                decoded += encoder.library.decode(rows, num_threads=1)
-                ids.append(pa.array(rows, pa.list_(pa.int32())))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(decoded, pa.string())], ["ids", "decoded"])
-
-    return encode_batches(text)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                rows = [[*chain.from_iterable(row), end] for row in encoder.encode([t or "" for t in part["text"].to_pylist()])]
+                decoded = pa.array(encoder.library.decode(rows, num_threads=1), pa.string())
+                yield part.append_column("piece_ids", pa.array(rows, pa.list_(pa.int32()))).append_column("decoded", decoded)
+
+    added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return docs.mapInArrow(encode_batches, T.StructType([*docs.schema.fields, *added]))

@@ -163,7 +163,7 @@ def test_pieces_equal_the_library(spark):
     texts = [*ODD, "  two  spaces ", "▁odd ▁", "<s> </s>", "a\x00b", words(1, 300), "tok" * 40 + "日本語"]
     table = docs(spark, texts)
     model = piece_encoding.read_model(spark, "file://" + path)
-    for r in table.select("text", piece_encoding.encoded(spark, F.col("text"), model).alias("p")).collect():
+    for r in piece_encoding.with_pieces(table, model).collect():
         expected = library.encode(r.text or "", add_eos=True)
-        assert r.p.ids == expected and r.p.decoded == library.decode(expected)
+        assert r.piece_ids == expected and r.decoded == library.decode(expected)
     assert hashlib.sha256(model).hexdigest() == hashlib.sha256(open(path, "rb").read()).hexdigest()
