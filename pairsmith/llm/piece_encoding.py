@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import heapq
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +28,18 @@ from pyspark.sql import types as T
 from pairsmith.functions.shipping import ship_package
 
 SPACE = "▁"
-CACHED_PARTS = 300_000
+CACHED_PARTS = 150_000
 LONG_PART = 60
 TEXTS_AT_ONCE = 500
+PARTS_AT_ONCE = 10_000
 NEVER = float("-inf")
 
 
 class AgendaEncoder:
     """Encodes texts with the vocabulary of a serialized model.
 
-    ``parts`` keeps the ids of the parts met so far, up to ``CACHED_PARTS``;
-    then it starts afresh.
+    ``parts`` keeps the ids of the parts met so far, packed as 32-bit numbers,
+    up to ``CACHED_PARTS``; then it starts afresh.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -51,7 +54,7 @@ class AgendaEncoder:
             raise ValueError("this vocabulary joins words across spaces")
         merging = re.escape("".join(sorted(set("".join(joined)) - {SPACE})))
         self.split = re.compile(f"{SPACE}*[{merging}]+|{SPACE}+|[^{merging}{SPACE}]").findall
-        self.parts: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, bytes] = {}
 
     def merge(self, part: str) -> tuple[int, ...]:
         """Ids of one part, by the agenda."""
@@ -98,30 +101,32 @@ class AgendaEncoder:
                 offer(before[a], a)
         symbols[:] = filter(None, symbols)
 
-    def encode(self, texts: list[str]) -> list[list[tuple[int, ...]]]:
-        """For each text, the ids of its parts, without an end id."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, with the end id last."""
         split = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.parts) > CACHED_PARTS:
             self.parts = {}
         parts = self.parts
         fresh = [part for part in set(chain.from_iterable(split)) if part not in parts]
-        for part in fresh:
-            parts[part] = self.merge(part)
-        self._compare(fresh)
-        return [[parts[part] for part in row] for row in split]
-
-    def _compare(self, fresh: list[str]) -> None:
-        """Raise unless the library encodes the parts alike. It puts a space
-        before a text, which is taken off a part that begins with one; other
-        parts follow a line break, which merges with nothing."""
+        for at in range(0, len(fresh), PARTS_AT_ONCE):
+            self._add(fresh[at:at + PARTS_AT_ONCE])
+        end = np.int32(self.library.eos_id()).tobytes()
+        return [np.frombuffer(b"".join([*map(parts.__getitem__, row), end]), np.int32) for row in split]
+
+    def _add(self, fresh: list[str]) -> None:
+        """Merge new parts, and raise unless the library encodes them alike. It
+        puts a space before a text, which is taken off a part that begins with
+        one; other parts follow a line break, which merges with nothing."""
         if "\n" in "".join(self.ids):
             raise ValueError("this vocabulary has pieces with line breaks")
         lead = (self.ids[SPACE], self.bytes[10])
         spaced = [part[0] == SPACE for part in fresh]
         expected = self.library.encode([part[1:] if s and len(part) > 1 else "\n" + part for part, s in zip(fresh, spaced, strict=True)], num_threads=1)
         for part, s, ids in zip(fresh, spaced, expected, strict=True):
-            if self.parts[part] != tuple(ids if s and len(part) > 1 else ids[len(lead):]):
-                raise ValueError(f"the sentencepiece library encodes {part!r} as {ids}, the agenda as {self.parts[part]}")
+            merged = self.merge(part)
+            if merged != tuple(ids if s and len(part) > 1 else ids[len(lead):]):
+                raise ValueError(f"the sentencepiece library encodes {part!r} as {ids}, the agenda as {merged}")
+            self.parts[part] = struct.pack(f"={len(merged)}i", *merged)
 
 
 @lru_cache(maxsize=1)
@@ -152,12 +157,11 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
-        end = encoder.library.eos_id()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                rows = [[*chain.from_iterable(row), end] for row in encoder.encode([t or "" for t in part["text"].to_pylist()])]
-                decoded = pa.array(encoder.library.decode(rows, num_threads=1), pa.string())
+                rows = encoder.encode([t or "" for t in part["text"].to_pylist()])
+                decoded = pa.array([encoder.library.decode(row.tolist()) for row in rows], pa.string())
                 yield part.append_column("piece_ids", pa.array(rows, pa.list_(pa.int32()))).append_column("decoded", decoded)
 
     added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
