@@ -173,4 +173,5 @@ def _leaks_udf(items: list[tuple[int, str]], threshold: float) -> Column:
         for column in columns:
             yield pa.array([[dict(zip(names, leak, strict=True)) for leak in row] for row in find_items(index, column, threshold)], kind)
 
-    return leaks("text")
+    # Spark would run a deterministic function again for a filter on its result.
+    return leaks.asNondeterministic()("text")

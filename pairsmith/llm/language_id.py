@@ -172,7 +172,6 @@ def predict(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     ship_package(docs.sparkSession)
 
-
     @F.arrow_udf("struct<lang: string, score: double>")
     def classified(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         look_ups = net.by_pair()
@@ -183,7 +182,8 @@ def predict(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
             names = pa.array([net.languages[k] for k in best], pa.string())
             yield pa.StructArray.from_arrays([names, pa.array(chances[np.arange(len(best)), best].clip(0, 1), pa.float64())], ["lang", "score"])
 
-    found, has_letter = classified("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    # Spark would run a deterministic function again for a filter on its result.
+    found, has_letter = classified.asNondeterministic()("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn("lang_pred", found).withColumns({
         "score": F.when(has_letter, F.col("lang_pred.score")).otherwise(0.0),
         "lang_pred": F.when(has_letter, F.col("lang_pred.lang")).otherwise(UNDETERMINED),
