@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions.shipping import ship_package
+from pairsmith.llm.text_units import smallest_draws
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -147,16 +148,16 @@ def classify(net: ByteNetwork, look_ups: list, texts: list[bytes], slice_bytes:
 
 
 def fit(labelled: DataFrame, max_texts: int = 3000, chars: int = 1000) -> ByteNetwork | None:
-    """Train on a sample of ``labelled`` (text, lang): ``max_texts`` rows drawn
-    by hash, and of each a passage of ``chars`` characters from a place drawn
+    """Train on a sample of ``labelled`` (text, lang): ``max_texts`` distinct
+    rows drawn by hash, and of each a passage of ``chars`` characters from a place drawn
     by hash. Rows without text or language teach nothing; without any labelled
     row there is no model (None)."""
     draw = F.xxhash64("text", "lang")
-    sample = (
+    rows = (
         labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.col("text") != ""))
         .select("lang", draw.alias("draw"), F.substring("text", (F.lit(1) + F.pmod(draw, F.greatest(F.lit(1), F.char_length("text") - chars))).cast("int"), F.lit(chars)).alias("text"))
-        .orderBy("draw", "lang").limit(max_texts).toPandas()
     )
+    sample = smallest_draws(rows, max_texts).toPandas()
     return train(list(sample["text"]), list(sample["lang"])) if len(sample) else None
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions.shipping import ship_package
+from pairsmith.llm.text_units import smallest_draws
 
 KINDS = ("email", "ip", "card", "phone")
 FEATURE_BUCKETS = 1 << 12
@@ -203,12 +204,12 @@ def all_spans(field: Field | None, texts: list[str]) -> list[tuple[list[Span], l
 
 
 def fit(docs: DataFrame, max_texts: int = 4000, chars: int = 4000) -> Field | None:
-    """Train on passages of ``chars`` characters from ``max_texts`` texts with a
+    """Train on passages of ``chars`` characters from ``max_texts`` distinct texts with a
     digit or ``@``, both drawn by hash; None if there is no such text."""
     draw = F.xxhash64("text")
     start = (F.lit(1) + F.pmod(draw, F.greatest(F.lit(1), F.char_length("text") - chars))).cast("int")
-    sample = docs.where(F.col("text").rlike("[0-9@]")).select(draw.alias("draw"), F.substring("text", start, F.lit(chars)).alias("text")).orderBy("draw", "text").limit(max_texts)
-    return train([row.text for row in sample.collect()])
+    rows = docs.where(F.col("text").rlike("[0-9@]")).select(draw.alias("draw"), F.substring("text", start, F.lit(chars)).alias("text"))
+    return train([row.text for row in smallest_draws(rows, max_texts).collect()])
 
 
 def found_spans(docs: DataFrame, field: Field | None) -> Column:

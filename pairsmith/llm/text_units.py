@@ -31,6 +31,18 @@ def text_key() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
+def smallest_draws(rows: DataFrame, most: int) -> DataFrame:
+    """One row for each of the ``most`` smallest values of the column ``draw``,
+    in their order.
+
+    The limit is found from the values alone, so tasks send no more rows with
+    texts than the result has, however many tasks there are. Rows with equal
+    values must be equal.
+    """
+    last = rows.select("draw").distinct().orderBy("draw").limit(most).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= F.lit(last).cast("long")).dropDuplicates(["draw"]).orderBy("draw").limit(most)
+
+
 def stored_units(docs: DataFrame, weights: dict[str, Column]) -> tuple[DataFrame, int]:
     """The distinct texts of ``docs`` (text) as a table of text_key, text, the
     sum of each weight, and ``unit``; and the number of units.

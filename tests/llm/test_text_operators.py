@@ -167,3 +167,10 @@ def test_pieces_equal_the_library(spark):
         expected = library.encode(r.text or "", add_eos=True)
         assert r.piece_ids == expected and r.decoded == library.decode(expected)
     assert hashlib.sha256(model).hexdigest() == hashlib.sha256(open(path, "rb").read()).hexdigest()
+
+
+def test_draws_are_distinct_and_the_smallest(spark):
+    rows = spark.createDataFrame([(k % 7, f"text {k % 7}") for k in range(40)], "draw long, text string")
+    assert [tuple(r) for r in text_units.smallest_draws(rows, 3).collect()] == [(k, f"text {k}") for k in range(3)]
+    assert text_units.smallest_draws(rows, 50).count() == 7
+    assert text_units.smallest_draws(rows.limit(0), 3).count() == 0
