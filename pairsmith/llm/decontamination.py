@@ -1,10 +1,10 @@
 """Find benchmark items inside documents with SimHash windows.
 
-Windows about half as long as an item slide over every text, four words at a
+Windows of up to half an item's length slide over every text, four words at a
 time, and each gets a 64-bit SimHash of its five-word shingles. Items are
-indexed by all their windows of that length, so wherever a copy stands, some
-window of the text meets one of the item's, and edits in one place leave others
-intact. Fingerprints are split into four blocks of
+indexed by all their windows of that length. Windows are short enough to fit
+between the edits of any copy that is similar enough, wherever it stands and
+however its edits are spread. Fingerprints are split into four blocks of
 16 bits: two that differ in three bits at most agree in one block at least, so
 four table look-ups find all of them. What they find is aligned with the whole
 item and confirmed by the exact similarity of both shingle multisets.
@@ -31,11 +31,27 @@ SLICE_WORDS = 1 << 14
 LEAK = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 
 
-def window_width(n_words: int) -> int:
+def widest_window(threshold: float) -> float:
+    """The longest window that copies at a similarity of ``threshold`` always
+    hold undamaged, at any offset from the stride.
+
+    The least that breaks a copy in two is an added word: it takes
+    ``SHINGLE - 1`` shingles and brings ``SHINGLE`` new ones. An item must have
+    ``shingles`` of them for each break to stay similar enough, which leaves the
+    shortest runs if there is one break, in the middle.
+    """
+    if threshold >= 1:
+        return float("inf")
+    shingles = (SHINGLE - 1 + SHINGLE * threshold) / (1 - threshold)
+    return (shingles + SHINGLE - 1) / 2 - (STRIDE - 1)
+
+
+def window_width(n_words: int, threshold: float) -> int:
     """Window length for an item: the largest of a series of lengths (each a
-    third above the last) within half of it, and one shingle at least."""
-    width = SHINGLE
-    while (wider := max(width + 1, width * 4 // 3)) <= n_words // 2:
+    third above the last) within half of it and within ``widest_window``, and
+    one shingle at least."""
+    width, most = SHINGLE, min(n_words // 2, widest_window(threshold))
+    while (wider := max(width + 1, width * 4 // 3)) <= most:
         width = wider
     return width
 
@@ -63,9 +79,11 @@ def fingerprints(sums: np.ndarray, width: int, step: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items by window width and fingerprint block."""
+    """Benchmark items by window width and fingerprint block, for finding copies
+    at a similarity of ``threshold`` or more."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], threshold: float) -> None:
+        self.threshold = threshold
         data, bounds = utf8(pa.array([text for _, text in items], pa.string()))
         starts, ends = word_spans(data, bounds)
         words, at = word_hashes(data, starts, ends), row_word_bounds(bounds, starts)
@@ -73,7 +91,7 @@ class ItemIndex:
         for (item_id, _), a, b in zip(items, at[:-1], at[1:], strict=True):
             if b - a < SHINGLE:
                 continue
-            shingles, width = shingle_hashes(words[a:b], SHINGLE), window_width(int(b - a))
+            shingles, width = shingle_hashes(words[a:b], SHINGLE), window_width(int(b - a), threshold)
             prints = fingerprints(_bit_sums(shingles, width), width, 1)
             entries[width] += [(p, len(self.ids), offset) for offset, p in enumerate(prints)]
             self.ids.append(item_id)
@@ -114,7 +132,7 @@ class ItemIndex:
         return shared / (here.total() + known.total() - shared)
 
 
-def find_items(index: ItemIndex, column: pa.Array, threshold: float) -> list[list[tuple]]:
+def find_items(index: ItemIndex, column: pa.Array) -> list[list[tuple]]:
     """For each text, its items with their best similarity and place."""
     data, bounds = utf8(column)
     out = []
@@ -138,7 +156,7 @@ def find_items(index: ItemIndex, column: pa.Array, threshold: float) -> list[lis
                 continue
             low, high = max(place, at[row]), min(place + index.lengths[item], at[row + 1]) - SHINGLE + 1
             score = index.similarity(item, shingles[low:high]) if high > low else 0.0
-            if score >= threshold:
+            if score >= index.threshold:
                 found = (score, int(at[row] - low), index.lengths[item])
                 best[row, item] = max(best.get((row, item), found), found)
         per_row = [[] for _ in range(first, last)]
@@ -167,11 +185,11 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, it
 def _leaks_udf(items: list[tuple[int, str]], threshold: float) -> Column:
     @F.arrow_udf(LEAK)
     def leaks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = ItemIndex(items)
+        index = ItemIndex(items, threshold)
         names = ("item_id", "similarity", "first_word", "n_words")
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
         for column in columns:
-            yield pa.array([[dict(zip(names, leak, strict=True)) for leak in row] for row in find_items(index, column, threshold)], kind)
+            yield pa.array([[dict(zip(names, leak, strict=True)) for leak in row] for row in find_items(index, column)], kind)
 
     # Spark would run a deterministic function again for a filter on its result.
     return leaks.asNondeterministic()("text")

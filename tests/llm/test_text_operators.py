@@ -93,6 +93,18 @@ def test_benchmark_items_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert decontamination.with_leaks(docs(spark, texts), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_benchmark_items_are_found_with_spread_edits_at_every_offset(spark):
+    items, texts = [words(200 + n, n) for n in (49, 59, 94, 140, 400)], []
+    for item, edits in zip(items, (1, 1, 2, 3, 8), strict=True):
+        edited = item.split()
+        for k in range(1, edits + 1):
+            edited[k * len(edited) // (edits + 1)] = f"changed{k}"
+        texts += [f"{words(7, 40 + offset)} {' '.join(edited)} {words(6, 30)}" for offset in range(4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.with_leaks(docs(spark, texts), benchmark).select("doc_id", F.explode("leaks").alias("leak")).collect()
+    assert sorted((r.doc_id, r.leak.item_id, r.leak.first_word) for r in found) == [(k, k // 4, 40 + k % 4) for k in range(len(texts))]
+
+
 def test_repeated_passages_go_byte_for_byte(spark, monkeypatch):
     monkeypatch.setattr(text_units, "UNIT_BYTES", 3000)
     shared = words(5, 120)
