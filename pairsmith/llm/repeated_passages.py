@@ -38,7 +38,6 @@ PERIOD = 133
 COVER = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109])
 SHARED_BYTES = LENGTH - PERIOD + 1
 
-_SURROUNDINGS = np.uint64((1 << 36) - 1)
 _LONG_TIE, _COMPARE = 1, 2
 
 
@@ -53,8 +52,10 @@ def _places(lengths: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
 class Slice:
     """A few megabytes of whole texts with their picked suffixes.
 
-    ``ranks`` holds the fingerprint of a suffix's first bytes in 28 bits and of
-    its surroundings in 36; ``deal`` has further bits of the first.
+    ``first`` has the fingerprints of the suffixes' first bytes, and ``around``
+    those of all that surrounds them. The latter settle long ties without a look
+    at the bytes, so all their 64 bits are kept: a common passage is compared with
+    its copies in pairs, whose number grows with the square of the copies.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
@@ -62,12 +63,11 @@ class Slice:
         self.sums = prefix_sums(self.data)
         starts, ends = self.bounds[:-1], self.bounds[1:]
         self.at, row = _places(ends - starts, starts)
-        first = span_hashes(self.sums, self.at, self.at + SHARED_BYTES)
+        self.first = span_hashes(self.sums, self.at, self.at + SHARED_BYTES)
         self.low = np.maximum(self.at - PERIOD + 1, starts[row])
         around = span_hashes(self.sums, self.low, np.minimum(self.at + LENGTH, ends[row]))
-        around = mix(around + (self.at - self.low).astype(np.uint64))
+        self.around = mix(around + (self.at - self.low).astype(np.uint64))
         self.high = np.minimum(self.at, ends[row] - LENGTH) + 1
-        self.ranks, self.deal = (first & ~_SURROUNDINGS) | (around >> np.uint64(28)), first & np.uint64(0xFFFFFFFF)
 
     def starts_near(self, chosen: np.ndarray) -> np.ndarray:
         """Mask of the string starts from which chosen suffixes are reached."""
@@ -87,27 +87,34 @@ def _slices(texts: pa.Table) -> Iterator[Slice]:
 
 
 def _suffixes(unit: pa.Table, buckets: int) -> pa.Table:
-    """What a unit tells of its picked suffixes: each rank once."""
-    found = [(s.ranks, s.deal) for s in _slices(merged(unit))]
-    ranks, deal = (np.concatenate(part) for part in zip(*found, strict=True))
-    ranks, first = np.unique(ranks, return_index=True)
-    return messages(unit["unit"][0].as_py(), (deal[first] % np.uint64(buckets)).astype(np.int32), ranks)
+    """What a unit tells of its picked suffixes, once for equal surroundings:
+    their fingerprint, and 32 bits of that of the first bytes. Its other bits
+    choose the bucket."""
+    found = [(s.around, s.first) for s in _slices(merged(unit))]
+    around, first = (np.concatenate(part) for part in zip(*found, strict=True))
+    around, at = np.unique(around, return_index=True)
+    first = first[at]
+    deal = (first & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+    return messages(unit["unit"][0].as_py(), deal.astype(np.int32), around, (first >> np.uint64(32)).astype(np.uint32))
 
 
 def _rank(bucket: pa.Table) -> pa.Table:
     """Sort one bucket of suffixes; tell each unit which of its own are equal to
-    others, as ranks followed by one byte of what is to be done for each."""
-    parts = unpacked(bucket["facts"], np.uint64)
-    ranks = np.concatenate(parts)
-    order = np.argsort(ranks, kind="stable")
-    ranks = ranks[order]
-    new = np.concatenate([[True], ranks[1:] != ranks[:-1]])
-    run, size = np.cumsum(new) - 1, np.diff(np.append(np.flatnonzero(new), len(ranks)))
-    first = ranks[new] >> np.uint64(36)
+    others, as fingerprints of their surroundings followed by one byte of what is
+    to be done for each."""
+    facts = bucket["facts"].to_pylist()
+    parts = [np.frombuffer(part, np.uint64, len(part) // 12) for part in facts]
+    around = np.concatenate(parts)
+    first = np.concatenate([np.frombuffer(part, np.uint32, offset=len(part) // 12 * 8) for part in facts])
+    order = np.lexsort((around, first))
+    around, first = around[order], first[order]
+    new = np.concatenate([[True], (around[1:] != around[:-1]) | (first[1:] != first[:-1])])
+    run, size = np.cumsum(new) - 1, np.diff(np.append(np.flatnonzero(new), len(around)))
+    first = first[new]
     mixed = np.zeros(len(first), bool)
     mixed[1:] |= first[1:] == first[:-1]
     mixed[:-1] |= first[1:] == first[:-1]
-    to_do = np.empty(len(ranks), np.uint8)
+    to_do = np.empty(len(around), np.uint8)
     to_do[order] = (size[run] > 1) * _LONG_TIE + (mixed[run] & new) * _COMPARE
     return _answers(bucket, parts, to_do, lambda part, chosen, flags: part[chosen].tobytes() + flags[chosen].tobytes())
 
@@ -130,30 +137,25 @@ def _answers(bucket: pa.Table, parts: list[np.ndarray], flags: np.ndarray, packe
     return pa.table({"unit": pa.array(units, pa.int32()), "bucket": pa.array([bucket["bucket"][0].as_py()] * len(units), pa.int32()), "facts": pa.array(facts, pa.binary())})
 
 
-def _key(ranks: np.ndarray, bucket: np.ndarray | int) -> np.ndarray:
-    return mix(ranks + mix(np.asarray(bucket).astype(np.uint64).reshape(-1) + np.uint64(1)))
-
-
 class _Told:
     """What the first round told a unit about its suffixes."""
 
-    def __init__(self, answers: pa.Table, slices: list[Slice], buckets: int) -> None:
+    def __init__(self, answers: pa.Table, slices: list[Slice]) -> None:
         keys, to_do = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)]
-        for bucket, facts in zip(answers["bucket"].to_pylist(), answers["facts"].to_pylist(), strict=True):
+        for facts in answers["facts"].to_pylist():
             n = len(facts) // 9
-            keys.append(_key(np.frombuffer(facts, np.uint64, n), bucket))
+            keys.append(np.frombuffer(facts, np.uint64, n))
             to_do.append(np.frombuffer(facts, np.uint8, n, 8 * n))
         keys, to_do = np.concatenate(keys), np.concatenate(to_do)
         order = np.argsort(keys)
         keys, to_do = keys[order], to_do[order]
-        ranks, copies = np.unique(np.concatenate([s.ranks for s in slices]), return_counts=True)
-        own = ranks[copies > 1]
+        around, copies = np.unique(np.concatenate([s.around for s in slices]), return_counts=True)
+        own = around[copies > 1]
         self.long_ties, self.compare = [], []
         for s in slices:
-            key = _key(s.ranks, s.deal % np.uint64(buckets))
-            at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-            flags = np.where(keys[at] == key, to_do[at], 0) if len(keys) else np.zeros(len(key), np.uint8)
-            self.long_ties.append(s.starts_near((flags & _LONG_TIE > 0) | np.isin(s.ranks, own)))
+            at = np.minimum(np.searchsorted(keys, s.around), max(len(keys) - 1, 0))
+            flags = np.where(keys[at] == s.around, to_do[at], 0) if len(keys) else np.zeros(len(s.around), np.uint8)
+            self.long_ties.append(s.starts_near((flags & _LONG_TIE > 0) | np.isin(s.around, own)))
             self.compare.append(np.flatnonzero(s.starts_near(flags & _COMPARE > 0)))
 
 
@@ -162,7 +164,7 @@ def _strings(unit: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     if not unit.num_rows or not answers.num_rows:
         return pa.table({"unit": pa.array([], pa.int32()), "bucket": pa.array([], pa.int32()), "facts": pa.array([], pa.binary())})
     slices = list(_slices(merged(unit)))
-    told = _Told(answers, slices, buckets)
+    told = _Told(answers, slices)
     strings = np.unique(np.concatenate([s.strings(at) for s, at in zip(slices, told.compare, strict=True)]))
     return messages(unit["unit"][0].as_py(), (strings % np.uint64(buckets)).astype(np.int32), strings)
 
@@ -170,12 +172,12 @@ def _strings(unit: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
 CLEANED = "text_key binary, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def _cleaned(unit: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+def _cleaned(unit: pa.Table, answers: pa.Table) -> pa.Table:
     """The texts of a unit without their repeated passages."""
     unit = merged(unit)
     slices = list(_slices(unit))
     second = np.array(answers["bucket"].to_pylist(), np.int64) < 0 if answers.num_rows else np.zeros(0, bool)
-    told = _Told(answers.filter(pa.array(~second)), slices, buckets)
+    told = _Told(answers.filter(pa.array(~second)), slices)
     found = [np.concatenate([np.zeros(0, np.uint64), *unpacked(answers.filter(pa.array(second))["facts"], np.uint64)])]
     hashes = [s.strings(at) for s, at in zip(slices, told.compare, strict=True)]
     own, copies = np.unique(np.concatenate(hashes), return_counts=True)
@@ -214,7 +216,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     strings = units.groupBy("unit").cogroup(ranks.groupBy("unit")).applyInArrow(lambda unit, told: _strings(unit, told, buckets), MESSAGE)
     repeated = strings.groupBy("bucket").applyInArrow(_repeated, MESSAGE)
     answers = ranks.union(repeated.withColumn("bucket", -1 - F.col("bucket")))
-    return units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(lambda unit, told: _cleaned(unit, told, buckets), CLEANED)
+    return units.groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(_cleaned, CLEANED)
 
 
 def per_document(docs: DataFrame, cleaned: DataFrame) -> DataFrame:

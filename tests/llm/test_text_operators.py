@@ -7,6 +7,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -121,6 +123,18 @@ def test_repeated_passages_go_byte_for_byte(spark, monkeypatch):
     assert repeated_passages.without_repeats(docs(spark, [])).count() == 0
 
 
+def test_surroundings_are_told_apart_by_all_bits(monkeypatch):
+    mix = repeated_passages.mix
+    monkeypatch.setattr(repeated_passages, "mix", lambda h: mix(h) & np.uint64((1 << 28) - 1))
+    shared = words(5, 60)[:230]
+    texts = [f"{words(k, 50)}{shared}{words(k + 70, 50)}" for k in range(6)]
+    units = [pa.table({"text_key": [bytes([k])], "text": [text], "copies": [1], "unit": [k]}) for k, text in enumerate(texts)]
+    ranks = repeated_passages._rank(pa.concat_tables([repeated_passages._suffixes(unit, 1) for unit in units]))
+    for k, unit in enumerate(units):
+        flags = [facts[len(facts) // 9 * 8:] for facts in ranks.filter(pc.equal(ranks["unit"], k))["facts"].to_pylist()]
+        assert flags and set(b"".join(flags)) == {repeated_passages._COMPARE}
+
+
 def test_common_lines_deplete_documents(spark):
     menu = "home page contact imprint terms privacy help more"
     texts = [f"{menu}\n{words(k, 30 if k else 2)}\nshort {k}" for k in range(12)] + ["a b c d e f g h i a b c d e f g h", *ODD]
