@@ -1,14 +1,17 @@
 """Score texts with a byte model and with word frequencies.
 
-The byte model predicts by partial matching: a trie of the contexts of up to two
-bytes counts what followed each. A byte that never followed the longest context
-is escaped to the next shorter one, where the bytes already ruled out no longer
-count, down to an even chance. The counts cover every training text. Two bytes
-of context bound the trie at 2**24 counters, whatever the size of the corpus, so
-it can be handed to every task.
-
-Word frequencies have no such bound. Each unit of texts asks for its own words
-only, and the corpus-wide counts come back in the same order.
+The byte model predicts by partial matching: contexts of up to ``LONGEST`` bytes
+tell what followed them in all training texts, and what a context leaves open is
+shared out as the next shorter one says.
+
+* Contexts of up to two bytes form a trie of 2**24 counters at most, whatever
+  the size of the corpus, so it can be handed to every task. A byte that never
+  followed a context is escaped to the next shorter one, where the bytes already
+  ruled out no longer count, down to an even chance.
+* Longer contexts grow in number with the corpus, as words do. Each unit of texts
+  asks for its own contexts and words only, and the corpus-wide counts come back
+  in the same order. Their escapes are blended: the shorter context's chances
+  are added for all bytes, so a context needs to know no other.
 """
 
 from __future__ import annotations
@@ -21,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsmith.llm.text_arrays import row_groups, row_word_bounds, utf8, word_hashes, word_spans
+from pairsmith.llm.text_arrays import mix, row_groups, row_word_bounds, utf8, word_hashes, word_spans
 from pairsmith.llm.text_units import MESSAGE, merged, messages, stored_units, unpacked
 from pairsmith.plans.storage import save_and_reload
 
-#: A byte that UTF-8 never uses: it stands twice before a text and once after it.
+#: Bytes of the longest context.
+LONGEST = 4
+#: A byte that UTF-8 never uses: it fills the context before a text and stands
+#: once after it.
 BORDER = 0xFF
 END_OF_TEXT = np.uint64(0)
 
@@ -39,21 +45,22 @@ class ByteModel:
     chances: np.ndarray
 
 
-def _framed(texts: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys of three bytes (context, next) in slices of texts, and the first key
-    of each text; a last key is the text's end."""
+def _framed(texts: pa.ChunkedArray | pa.Array, context: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of texts with ``context`` borders before each text and one after it;
+    a mask of the places where a context and its next byte are of one text; and
+    the first such place of each text, counted among them."""
     data, bounds = utf8(texts)
     for first, last in row_groups(bounds):
         rows = bounds[first:last + 1] - bounds[first]
-        n = len(rows) - 1
-        framed = np.full(int(rows[-1]) + 3 * n, BORDER, np.uint32)
-        shift = np.repeat(3 * np.arange(n) + 2, np.diff(rows))
+        n, size = len(rows) - 1, context + 1
+        framed = np.full(int(rows[-1]) + size * n, BORDER, np.uint8)
+        shift = np.repeat(size * np.arange(n) + context, np.diff(rows))
         framed[np.arange(rows[-1]) + shift] = data[bounds[first]:bounds[last]]
-        keys = (framed[:-2] << 16) | (framed[1:-1] << 8) | framed[2:]
-        starts = rows[:-1] + 3 * np.arange(n)
-        inside = np.ones(len(keys), bool)
-        inside[starts[1:] - 1] = inside[starts[1:] - 2] = False
-        yield keys[inside], rows[:-1] + np.arange(n)
+        starts = rows[:-1] + size * np.arange(n)
+        inside = np.ones(len(framed) - context, bool)
+        for k in range(1, size):
+            inside[starts[1:] - k] = False
+        yield framed, inside, rows[:-1] + np.arange(n)
 
 
 def count_contexts(texts: DataFrame) -> DataFrame:
@@ -63,7 +70,9 @@ def count_contexts(texts: DataFrame) -> DataFrame:
         total = np.zeros(1 << 24, np.int64)
         for batch in batches:
             weights, at = batch["trained"].to_numpy(), 0
-            for keys, starts in _framed(batch["text"]):
+            for framed, inside, starts in _framed(batch["text"], 2):
+                framed = framed.astype(np.uint32)
+                keys = ((framed[:-2] << 16) | (framed[1:-1] << 8) | framed[2:])[inside]
                 weight = np.repeat(weights[at:at + len(starts)], np.diff(np.append(starts, len(keys))))
                 total += np.bincount(keys, weight, 1 << 24).astype(np.int64)
                 at += len(starts)
@@ -100,12 +109,102 @@ def build(keys: np.ndarray, counts: np.ndarray) -> ByteModel:
     return ByteModel(rows, np.log10(np.concatenate(chances)).astype(np.float32))
 
 
-def score(model: ByteModel, texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """log10 of the chance of each whole text, its end included."""
-    flat, out = model.chances.ravel(), []
-    for keys, starts in _framed(texts):
-        chance = flat[(model.row[keys >> 8].astype(np.int64) << 8) | (keys & 255)]
-        out.append(np.add.reduceat(chance, starts, dtype=np.float64))
+def _numbered(codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes (below ``limit``) in order, and the place of each code
+    among them."""
+    if limit > 1 << 24:
+        return np.unique(codes, return_inverse=True)
+    seen = np.zeros(limit, bool)
+    seen[codes] = True
+    held, place = np.flatnonzero(seen), np.empty(limit, np.int32)
+    place[held] = np.arange(len(held))
+    return held, place[codes]
+
+
+def _long_keys(texts: pa.ChunkedArray | pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of texts: the distinct keys (``LONGEST`` bytes of context and the
+    next byte) in order, the place among them of the key at each byte, and the
+    first byte of each text; a last byte is the text's end."""
+    for framed, inside, starts in _framed(texts, LONGEST):
+        symbols, code = _numbered(framed, 256)
+        keys, place = symbols.astype(np.uint64), code
+        for k in range(1, LONGEST + 1):
+            codes = place[:-1].astype(np.int64) * len(symbols) + code[k:]
+            held, place = _numbered(codes[inside] if k == LONGEST else codes, len(keys) * len(symbols))
+            keys = (keys[held // len(symbols)] << np.uint64(8)) | symbols[held % len(symbols)].astype(np.uint64)
+        yield keys, place, starts
+
+
+def _shortened(keys: np.ndarray, context: int) -> np.ndarray:
+    """Keys with only the last ``context`` bytes of context, marked by that length."""
+    return (keys & np.uint64((1 << 8 * (context + 1)) - 1)) | np.uint64(context << 56)
+
+
+def _contexts(unit: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a unit with three bytes of context to ``LONGEST``, in
+    order, and their counts in training texts."""
+    weights, at, found, counts = unit["trained"].to_numpy(), 0, [], []
+    for keys, place, starts in _long_keys(unit["text"]):
+        weight = np.repeat(weights[at:at + len(starts)], np.diff(np.append(starts, len(place))))
+        found.append(keys)
+        counts.append(np.bincount(place, weight, len(keys)))
+        at += len(starts)
+    keys, counts = np.concatenate(found), np.concatenate(counts)
+    out = []
+    for context in range(3, LONGEST + 1):
+        held, place = np.unique(_shortened(keys, context), return_inverse=True)
+        out.append((held, np.bincount(place, counts, len(held)).astype(np.int64)))
+    return tuple(np.concatenate(part) for part in zip(*out, strict=True))
+
+
+def _context_buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys >> np.uint64(8)) % np.uint64(buckets)).astype(np.int32)
+
+
+def _contexts_asked(unit: pa.Table, buckets: int) -> pa.Table:
+    keys, counts = _contexts(merged(unit))
+    return messages(unit["unit"][0].as_py(), _context_buckets(keys, buckets), keys, counts)
+
+
+def _contexts_answered(bucket: pa.Table) -> pa.Table:
+    """For the keys that each unit asked for: the chance that the context gives
+    to the next byte, and what it leaves to the shorter context. The escape
+    weighs as many bytes as differ."""
+    parts = [part.reshape(2, -1) for part in unpacked(bucket["facts"], np.int64)]
+    keys, counts = np.concatenate(parts, axis=1)
+    keys, place = np.unique(keys, return_inverse=True)
+    counts = np.bincount(place, counts)
+    _, context = np.unique(keys >> 8, return_inverse=True)
+    total, kinds = np.bincount(context, counts), np.bincount(context, counts > 0)
+    weight = np.maximum(total + kinds, 1)
+    chances = np.stack([counts / weight[context], np.where(total > 0, kinds / weight, 1)[context]]).astype(np.float32)
+    facts, at = [], 0
+    for part in parts:
+        facts.append(chances[:, place[at:at + part.shape[1]]].tobytes())
+        at += part.shape[1]
+    return pa.table({"unit": bucket["unit"], "bucket": bucket["bucket"], "facts": pa.array(facts, pa.binary())})
+
+
+def _in_order(buckets: np.ndarray, answers: pa.Table, kind: type, rows: int) -> np.ndarray:
+    """The answers to a unit's questions, ``rows`` values each, in the order of the
+    questions; ``buckets`` is where each was sent."""
+    out = np.zeros((rows, len(buckets)), kind)
+    told = sorted(zip(answers["bucket"].to_pylist(), unpacked(answers["facts"], kind), strict=True), key=lambda x: x[0])
+    out[:, np.argsort(buckets, kind="stable")] = np.concatenate([facts.reshape(rows, -1) for _, facts in told], axis=1)
+    return out
+
+
+def score(model: ByteModel, texts: pa.ChunkedArray | pa.Array, known: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """log10 of the chance of each whole text, its end included. ``known`` has all
+    longer keys of the texts in order, and ``chances`` what their contexts say."""
+    out = []
+    for keys, place, starts in _long_keys(texts):
+        last = keys.astype(np.int64)
+        chance = 10 ** model.chances[model.row[(last >> 8) & 0xFFFF], last & 255].astype(np.float64)
+        for context in range(3, LONGEST + 1):
+            own, left = chances[:, np.searchsorted(known, _shortened(keys, context))]
+            chance = own + left * chance
+        out.append(np.add.reduceat(np.log10(chance)[place], starts))
     return np.concatenate(out) if out else np.zeros(0)
 
 
@@ -157,9 +256,10 @@ SCORED = "text_key binary, n_tokens long, n_known long, base_score double, score
 def _scored(unit: pa.Table, answers: pa.Table, buckets: int, model: ByteModel, tokens: int, kinds: int) -> pa.Table:
     unit = merged(unit)
     words, _ = _vocabulary(unit)
-    order, counts = np.argsort((words % np.uint64(buckets)).astype(np.int32), kind="stable"), np.zeros(len(words), np.int64)
-    by_bucket = sorted(zip(answers["bucket"].to_pylist(), unpacked(answers["facts"], np.int64), strict=True), key=lambda x: x[0])
-    counts[order] = np.concatenate([facts for _, facts in by_bucket])
+    of_contexts = np.array(answers["bucket"].to_pylist()) < 0
+    counts = _in_order((words % np.uint64(buckets)).astype(np.int32), answers.filter(pa.array(~of_contexts)), np.int64, 1)[0]
+    keys, _ = _contexts(unit)
+    chances = _in_order(-1 - _context_buckets(keys, buckets), answers.filter(pa.array(of_contexts)), np.float32, 2)
     chance = np.log10((counts + 1) / (tokens + kinds + 1))
     end = int(np.searchsorted(words, END_OF_TEXT))
     n_tokens, n_known, base = [], [], []
@@ -172,7 +272,7 @@ def _scored(unit: pa.Table, answers: pa.Table, buckets: int, model: ByteModel, t
     return pa.table({
         "text_key": unit["text_key"], "n_tokens": pa.array(np.concatenate(n_tokens), pa.int64()),
         "n_known": pa.array((np.concatenate(n_known) + (counts[end] > 0)).astype(np.int64)),
-        "base_score": pa.array(np.concatenate(base) + chance[end], pa.float64()), "score": pa.array(score(model, unit["text"]), pa.float64())})
+        "base_score": pa.array(np.concatenate(base) + chance[end], pa.float64()), "score": pa.array(score(model, unit["text"], keys, chances), pa.float64())})
 
 
 def scored_texts(docs: DataFrame, trained) -> tuple[DataFrame, int]:
@@ -192,6 +292,7 @@ def scored_texts(docs: DataFrame, trained) -> tuple[DataFrame, int]:
     tokens, kinds = (int(t or 0) for t in totals)
     counters = count_contexts(units).toArrow()
     model = docs.sparkSession.sparkContext.broadcast(build(counters["key"].to_numpy(), counters["n"].to_numpy()))
-    told = answers.select("unit", "bucket", "facts")
+    contexts = units.groupBy("unit").applyInArrow(lambda unit: _contexts_asked(unit, buckets), MESSAGE).groupBy("bucket").applyInArrow(_contexts_answered, MESSAGE)
+    told = answers.select("unit", "bucket", "facts").union(contexts.withColumn("bucket", -1 - F.col("bucket")))
     scored = units.groupBy("unit").cogroup(told.groupBy("unit")).applyInArrow(lambda unit, told: _scored(unit, told, buckets, model.value, tokens, kinds), SCORED)
     return scored, tokens

@@ -183,6 +183,27 @@ def test_byte_model_is_a_distribution_and_words_are_counted(spark, monkeypatch):
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_longer_contexts_count(spark):
+    # Both last letters follow "bc" equally often; only the first letter tells them.
+    texts = ["xabcp", "yabcq"] * 40 + ["xabcq", "yabcp"]
+    table = docs(spark, texts)
+    scored, _ = byte_model.scored_texts(table, F.col("doc_id") < 80)
+    found = {r.doc_id: r.score for r in table.select("doc_id", text_key().alias("text_key")).join(scored, "text_key").collect()}
+    assert found[0] > found[80] + 1 and found[1] > found[81] + 1
+
+
+def test_chances_after_long_contexts_add_up_to_one():
+    texts = ["the cat sat", "the cats", "a hat", *(f"the cat{chr(k)}" for k in range(128))]
+    unit = pa.table({"text_key": [text.encode() for text in texts], "text": texts, "trained": [2, 1, 1] + [0] * 128, "unit": [0] * len(texts)})
+    keys, _ = byte_model._contexts(unit)
+    told = byte_model._contexts_answered(byte_model._contexts_asked(unit, 3).slice(0, 1))
+    asked = keys[byte_model._context_buckets(keys, 3) == told["bucket"][0].as_py()]
+    own, left = np.frombuffer(told["facts"][0].as_py(), np.float32).reshape(2, -1)
+    for context in np.unique(asked >> np.uint64(8)):
+        here = asked >> np.uint64(8) == context
+        assert own[here].sum() + left[here][0] == pytest.approx(1, abs=1e-5)
+
+
 def test_pieces_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
