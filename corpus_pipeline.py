@@ -18,10 +18,14 @@ from pairsmith.sources.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told (no text, or no letter in
-    it), and fill in ``lang`` where it is missing."""
-    found = language_id.predict(docs, language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents whose language cannot be told: no text, or no letter
+    in it. Fill in ``lang`` where it is missing, if any text has one to learn from.
+    """
+    net = language_id.fit(docs)
+    if net is None:
+        return docs.where(language_id.has_letter())
+    found = language_id.predict(docs, net).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

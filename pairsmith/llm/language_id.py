@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsmith.functions.shipping import ship_package
@@ -161,6 +161,11 @@ def fit(labelled: DataFrame, max_texts: int = 3000, chars: int = 1000) -> ByteNe
     return train(list(sample["text"]), list(sample["lang"])) if len(sample) else None
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (its mean probability, 0 to 1)
     in place of any columns of those names; other columns pass unchanged.
@@ -184,8 +189,8 @@ def predict(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
             yield pa.StructArray.from_arrays([names, pa.array(chances[np.arange(len(best)), best].clip(0, 1), pa.float64())], ["lang", "score"])
 
     # Spark would run a deterministic function again for a filter on its result.
-    found, has_letter = classified.asNondeterministic()("text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = classified.asNondeterministic()("text")
     return docs.withColumn("lang_pred", found).withColumns({
-        "score": F.when(has_letter, F.col("lang_pred.score")).otherwise(0.0),
-        "lang_pred": F.when(has_letter, F.col("lang_pred.lang")).otherwise(UNDETERMINED),
+        "score": F.when(has_letter(), F.col("lang_pred.score")).otherwise(0.0),
+        "lang_pred": F.when(has_letter(), F.col("lang_pred.lang")).otherwise(UNDETERMINED),
     })

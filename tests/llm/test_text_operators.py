@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pairsmith.llm import (
     byte_model,
     decontamination,
@@ -56,6 +57,11 @@ def test_language_is_learned_and_odd_texts_are_undetermined(spark):
     assert language_id.predict(docs(spark, ["abc"]), None).first().lang_pred == "und"
 
 
+def test_documents_with_letters_stay_without_labels(spark):
+    unlabelled = docs(spark, ["some text", "12 !?", None]).drop("score")
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.with_known_language(spark, unlabelled, "").collect()] == [(0, None)]
+
+
 def _groups(texts, size, percent):
     """Smallest linked row of each text, comparing all pairs."""
     sets = []
