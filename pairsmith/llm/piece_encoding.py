@@ -12,9 +12,10 @@ difference stops the job.
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import re
-import struct
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,14 +33,20 @@ CACHED_PARTS = 150_000
 LONG_PART = 60
 TEXTS_AT_ONCE = 500
 PARTS_AT_ONCE = 10_000
+AGENDAS_AT_ONCE = 2_000
 NEVER = float("-inf")
+NO_PIECE = 1 << 24
+PAD = -1
 
 
 class AgendaEncoder:
     """Encodes texts with the vocabulary of a serialized model.
 
-    ``parts`` keeps the ids of the parts met so far, packed as 32-bit numbers,
-    up to ``CACHED_PARTS``; then it starts afresh.
+    ``parts`` and ``earlier`` keep the ids of the parts met lately, packed as
+    32-bit numbers: once ``parts`` holds half of ``CACHED_PARTS``, it takes the
+    place of ``earlier``, and parts that are met again move back. While parts merge, a symbol is
+    the id of its piece, or ``NO_PIECE`` plus the code point of a character that
+    is no piece.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -47,7 +54,6 @@ class AgendaEncoder:
         lib = self.library
         plain = [k for k in range(lib.get_piece_size()) if not (lib.is_control(k) or lib.is_unknown(k) or lib.is_byte(k) or lib.is_unused(k))]
         self.ids = {lib.id_to_piece(k): k for k in plain}
-        self.scores = {piece: lib.get_score(k) for piece, k in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         joined = [piece for piece in self.ids if len(piece) > 1]
         if any(SPACE in piece.lstrip(SPACE) for piece in joined):
@@ -55,59 +61,111 @@ class AgendaEncoder:
         merging = re.escape("".join(sorted(set("".join(joined)) - {SPACE})))
         self.split = re.compile(f"{SPACE}*[{merging}]+|{SPACE}+|[^{merging}{SPACE}]").findall
         self.parts: dict[str, bytes] = {}
-
-    def merge(self, part: str) -> tuple[int, ...]:
-        """Ids of one part, by the agenda."""
-        symbols = list(part)
-        self._merge_long(symbols) if len(symbols) > LONG_PART else self._merge_short(symbols)
-        ids = self.ids
-        try:
-            return tuple([ids[s] for s in symbols])
-        except KeyError:
-            return tuple(chain.from_iterable([ids[s]] if s in ids else [self.bytes[b] for b in s.encode()] for s in symbols))
-
-    def _merge_short(self, symbols: list[str]) -> None:
-        """The agenda is a plain list, one score for each adjacent pair: below
-        some dozens of symbols, searching it is faster than keeping a heap."""
-        score = self.scores.get
-        agenda = [score(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
-        while agenda and (best := max(agenda)) > NEVER:
-            k = agenda.index(best)
-            pair = symbols[k] = symbols[k] + symbols.pop(k + 1)
-            del agenda[k]
-            if k:
-                agenda[k - 1] = score(symbols[k - 1] + pair, NEVER)
-            if k < len(agenda):
-                agenda[k] = score(pair + symbols[k + 1], NEVER)
-
-    def _merge_long(self, symbols: list[str]) -> None:
+        self.earlier: dict[str, bytes] = {}
+
+        self.symbols = np.arange(NO_PIECE, NO_PIECE + sys.maxunicode + 1, dtype=np.int32)
+        for piece, k in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = k
+        pairs = []
+        for piece in joined:
+            for cut in range(1, len(piece)):
+                halves = [self.ids.get(half, self.symbols[ord(half)] if len(half) == 1 else None) for half in (piece[:cut], piece[cut:])]
+                if None not in halves:
+                    pairs.append((int(halves[0]) << 32 | int(halves[1]), self.ids[piece]))
+        found = np.array(sorted(pairs) or [(-1, 0)], np.int64)
+        self.pairs, self.joined = found[:, 0].copy(), found[:, 1].copy()
+        self.scores = np.array([lib.get_score(int(k)) for k in self.joined])
+
+    def _joins(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece that each pair of symbols makes, and its score."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return self.joined[at], np.where(self.pairs[at] == pair, self.scores[at], NEVER)
+
+    def merge(self, parts: list[str]) -> list[bytes]:
+        """The packed ids of each part, by the agenda."""
+        out = [b""] * len(parts)
+        by_length = sorted(range(len(parts)), key=lambda k: len(parts[k]))
+        long = bisect.bisect_right(by_length, LONG_PART, key=lambda k: len(parts[k]))
+        for k in by_length[long:]:
+            out[k] = self._packed(self._merge_long(parts[k]))
+        for at in range(0, long, AGENDAS_AT_ONCE):
+            lot = by_length[at:min(at + AGENDAS_AT_ONCE, long)]
+            for k, symbols in zip(lot, self._merge_short([parts[k] for k in lot]), strict=True):
+                out[k] = symbols
+        return out
+
+    def _packed(self, symbols: list[int]) -> bytes:
+        """Symbols as ids, those without a piece as the ids of their bytes."""
+        ids = chain.from_iterable([s] if s < NO_PIECE else [self.bytes[b] for b in chr(s - NO_PIECE).encode()] for s in symbols)
+        return np.fromiter(ids, np.int32).tobytes()
+
+    def _merge_short(self, parts: list[str]) -> list[bytes]:
+        """Many agendas at once, one in each row: the scores of all adjacent
+        pairs of a part. Each pass joins the best pair of every row, the
+        leftmost among equals, until no row has any."""
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        width = int(lengths.max(initial=0)) + 1
+        place = np.arange(width)
+        symbols = np.full((len(parts), width), PAD)
+        symbols[place < lengths[:, None]] = self.symbols[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
+        done, rows = np.full_like(symbols, PAD), np.arange(len(parts))
+        joined, score = self._joins(symbols, np.roll(symbols, -1, 1))
+        while len(rows):
+            best, row = score.argmax(1), np.arange(len(rows))
+            merges = score[row, best] > NEVER
+            if not merges.all():
+                done[rows[~merges]] = symbols[~merges]
+                rows, symbols, joined, score, best = (x[merges] for x in (rows, symbols, joined, score, best))
+                row = row[:len(rows)]
+            symbols[row, best] = joined[row, best]
+            later = np.minimum(place + (place > best[:, None]), width - 1)
+            symbols, joined, score = (np.take_along_axis(x, later, 1) for x in (symbols, joined, score))
+            joined[row, best], score[row, best] = self._joins(symbols[row, best], symbols[row, best + 1])
+            row, best = row[best > 0], best[best > 0] - 1
+            joined[row, best], score[row, best] = self._joins(symbols[row, best], symbols[row, best + 1])
+        kept = done != PAD
+        packed, ends = done[kept].astype(np.int32).tobytes(), 4 * np.cumsum(kept.sum(1))
+        out = [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        for k in np.flatnonzero((done >= NO_PIECE).any(1)).tolist():
+            out[k] = self._packed(done[k][kept[k]].tolist())
+        return out
+
+    def _merge_long(self, part: str) -> list[int]:
         """The agenda is a heap; pairs that changed since are skipped."""
+        symbols = [int(self.symbols[ord(c)]) for c in part]
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
+        agenda: list[tuple[float, int, int, int, int, int]] = []
 
-        def offer(a: int, b: int) -> None:
-            if a >= 0 and b < len(symbols) and (pair := symbols[a] + symbols[b]) in self.scores:
-                heapq.heappush(agenda, (-self.scores[pair], a, b, pair))
+        def offer(left: list[int], right: list[int]) -> None:
+            pairs = [(a, b) for a, b in zip(left, right, strict=True) if a >= 0 and b < len(symbols)]
+            ones, twos = ([symbols[pair[side]] for pair in pairs] for side in (0, 1))
+            joined, scores = self._joins(np.array(ones, np.int64), np.array(twos, np.int64))
+            for (a, b), one, two, piece, score in zip(pairs, ones, twos, joined.tolist(), scores.tolist(), strict=True):
+                if score > NEVER:
+                    heapq.heappush(agenda, (-score, a, b, one, two, piece))
 
-        for k in range(len(symbols) - 1):
-            offer(k, k + 1)
+        offer(before[1:], after[:-1])
         while agenda:
-            _, a, b, pair = heapq.heappop(agenda)
-            if symbols[a] and symbols[b] and after[a] == b and symbols[a] + symbols[b] == pair:
-                symbols[a], symbols[b], after[a] = pair, "", after[b]
+            _, a, b, one, two, piece = heapq.heappop(agenda)
+            if symbols[a] == one and symbols[b] == two and after[a] == b:
+                symbols[a], symbols[b], after[a] = piece, PAD, after[b]
                 if after[b] < len(symbols):
                     before[after[b]] = a
-                offer(a, after[a])
-                offer(before[a], a)
-        symbols[:] = filter(None, symbols)
+                offer([a, before[a]], [after[a], a])
+        return [s for s in symbols if s != PAD]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id last."""
         split = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.parts) > CACHED_PARTS:
-            self.parts = {}
-        parts = self.parts
-        fresh = [part for part in set(chain.from_iterable(split)) if part not in parts]
+        if len(self.parts) > CACHED_PARTS // 2:
+            self.parts, self.earlier = {}, self.parts
+        parts, earlier = self.parts, self.earlier
+        missing = [part for part in set(chain.from_iterable(split)) if part not in parts]
+        fresh = [part for part in missing if part not in earlier]
+        if len(fresh) < len(missing):
+            parts.update((part, earlier[part]) for part in missing if part in earlier)
         for at in range(0, len(fresh), PARTS_AT_ONCE):
             self._add(fresh[at:at + PARTS_AT_ONCE])
         end = np.int32(self.library.eos_id()).tobytes()
@@ -119,14 +177,17 @@ class AgendaEncoder:
         one; other parts follow a line break, which merges with nothing."""
         if "\n" in "".join(self.ids):
             raise ValueError("this vocabulary has pieces with line breaks")
-        lead = (self.ids[SPACE], self.bytes[10])
-        spaced = [part[0] == SPACE for part in fresh]
-        expected = self.library.encode([part[1:] if s and len(part) > 1 else "\n" + part for part, s in zip(fresh, spaced, strict=True)], num_threads=1)
-        for part, s, ids in zip(fresh, spaced, expected, strict=True):
-            merged = self.merge(part)
-            if merged != tuple(ids if s and len(part) > 1 else ids[len(lead):]):
-                raise ValueError(f"the sentencepiece library encodes {part!r} as {ids}, the agenda as {merged}")
-            self.parts[part] = struct.pack(f"={len(merged)}i", *merged)
+        lead = 2
+        alone = [not (part[0] == SPACE and len(part) > 1) for part in fresh]
+        expected = self.library.encode(["\n" + part if a else part[1:] for part, a in zip(fresh, alone, strict=True)], num_threads=1)
+        flat = np.fromiter(chain.from_iterable(expected), np.int32).tobytes()
+        ends = 4 * np.cumsum(np.fromiter(map(len, expected), np.int64, len(expected)))
+        merged, at = self.merge(fresh), 0
+        for part, a, ids, end in zip(fresh, alone, merged, ends.tolist(), strict=True):
+            if ids != flat[at + 4 * lead * a:end]:
+                raise ValueError(f"the sentencepiece library and the agenda encode {part!r} differently")
+            at = end
+        self.parts.update(zip(fresh, merged, strict=True))
 
 
 @lru_cache(maxsize=1)
