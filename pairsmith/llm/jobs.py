@@ -112,8 +112,10 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = {f"n_{name}": F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
-    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.concat("found.base", "found.added")).alias("spans"))
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)), F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.concat("found.base", "found.added")).alias("spans"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -187,9 +189,12 @@ def all_spans(field: Field | None, texts: list[str]) -> list[tuple[list[Span], l
     graph = graph_of(texts) if field else None
     if not graph or not graph.spans:
         return out
+    starts = [[a for a, _, _ in base] for base, _ in out]
+    reach = [list(accumulate((b for _, _, b in base), max)) for base, _ in out]
     last = None
     for (k, start, end), label in zip(graph.spans, labels_of(field, graph).tolist(), strict=True):
-        if not label or any(a < end and start < b for a, _, b in out[k][0]):
+        before = bisect_left(starts[k], end)
+        if not label or before and reach[k][before - 1] > start:
             continue
         word = texts[k][start:end]
         start += len(word) - len(word.lstrip(".,;:!?\"'#$%&*<>|"))
