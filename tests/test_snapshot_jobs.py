@@ -84,7 +84,7 @@ def test_sample_then_dedup_laws(spark, root):
 
 
 def test_missing_text_column_fails_before_any_job(spark, root):
-    with pytest.raises(ValueError, match="text_column 'Instruction'"):
+    with pytest.raises(ValueError, match="text_column names the column 'Instruction'"):
         J.text_as_string(spark, root, column="Instruction")
 
 
