@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsmith.llm import byte_model, decontamination, language_id, near_copies, personal_data, piece_encoding, quality_rules, repeated_passages, sharding, url_filter
+from pairsmith.llm import byte_model, decontamination, language_id, mixing, near_copies, personal_data, piece_encoding, quality_rules, repeated_passages, sharding, url_filter
 from pairsmith.llm.text_units import text_key
 from pairsmith.plans.storage import save_and_reload, scratch_path
 from pairsmith.sources.tables import read_table
@@ -133,3 +133,12 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored, tokens = byte_model.scored_texts(docs, ~_held_out(2, 7))
     rows = docs.select("doc_id", _held_out(2, 7).alias("held_out"), text_key().alias("text_key"))
     return rows.join(scored, "text_key").select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_mix(spark: SparkSession, sf_dir: str, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """How many words of every document a training mix takes that is as long as
+    the corpus. The sources, in order of name, have the weights in turn; none
+    gives more than three times its size."""
+    weight = F.get(F.array(*map(F.lit, weights)), F.col("source_no").cast("int") % len(weights))
+    mixed = mixing.mix(read_table(spark, sf_dir, "documents"), weight, limit=3)
+    return mixed.taken().select("doc_id", "size", "source_size", "target", "taken")
