@@ -187,9 +187,13 @@ def collapsed(text: Column, runs: Column) -> Column:
 def with_runs(docs: DataFrame) -> DataFrame:
     """``docs`` (text) with ``runs``, an array of structs (start, period, length)
     in that order, empty where a text has none, and ``collapsed``, the text
-    without the repetition. Columns of these names are replaced."""
+    without the repetition. Columns of these names are replaced.
+
+    Runs grow with the corpus, so they meet their texts in a sort-merge join at
+    every size, never in a broadcast."""
     docs = docs.drop("runs", "collapsed")
     runs = find_runs(docs).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
-    found = docs.withColumn("text_key", text_key()).join(save_and_reload(runs, "periodic-runs"), "text_key", "left").drop("text_key")
+    runs = save_and_reload(runs, "periodic-runs").hint("merge")
+    found = docs.withColumn("text_key", text_key()).join(runs, "text_key", "left").drop("text_key")
     none = F.array().cast("array<struct<start: long, period: long, length: long>>")
     return found.withColumn("runs", F.coalesce("runs", none)).withColumn("collapsed", collapsed(F.col("text"), F.col("runs")))
