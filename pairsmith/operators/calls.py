@@ -37,9 +37,15 @@ def with_reply(df: DataFrame) -> DataFrame:
     )
 
 
+def answered(log: DataFrame) -> DataFrame:
+    """Each distinct attempt with its reply's ``text`` and ``ok``. Replies are
+    parsed where they are read, so their bodies are never shuffled."""
+    return attempts(with_reply(log).drop("response_body"))
+
+
 def replies(log: DataFrame) -> DataFrame:
     """call_id, attempt, status, text and ok for each distinct attempt."""
-    return with_reply(attempts(log)).select("call_id", "attempt", "status", "text", "ok")
+    return answered(log).select("call_id", "attempt", "status", "text", "ok")
 
 
 def latest_attempts(log: DataFrame) -> DataFrame:
@@ -57,14 +63,14 @@ def best_replies(log: DataFrame) -> DataFrame:
     Good means status 200 with a string ``choices[0].text``; ties on
     ``received_at`` go to the larger ``call_id``, then ``attempt``.
     """
-    good = with_reply(attempts(log)).where("ok")
+    good = with_reply(log).drop("response_body").where("ok")
     return first_per_key(good, ["run_id", "row_id"], _desc("received_at", "call_id", "attempt"))
 
 
 def latest_requests(log: DataFrame) -> DataFrame:
     """Per ``(run_id, row_id)``, the record sent last (ties by call_id,
     then attempt), with its request's ``prompt``."""
-    sent = first_per_key(attempts(log), ["run_id", "row_id"], _desc("sent_at", "call_id", "attempt"))
+    sent = first_per_key(log.drop("response_body"), ["run_id", "row_id"], _desc("sent_at", "call_id", "attempt"))
     return sent.withColumn("prompt", request_prompt(F.col("request_body")))
 
 
@@ -76,13 +82,11 @@ def outcome_summary(log: DataFrame) -> DataFrame:
     log is read once. A call is for one row, so distinct rows per run are
     counted at the call level.
     """
-    per_attempt = with_reply(
-        log.groupBy("run_id", "call_id", "attempt").agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("row_id").alias("row_id"),
-            F.first("status").alias("status"),
-            F.first("response_body").alias("response_body"),
-        )
+    per_attempt = with_reply(log).groupBy("run_id", "call_id", "attempt").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("row_id").alias("row_id"),
+        F.first("status").alias("status"),
+        F.first("ok").alias("ok"),
     )
     per_call = per_attempt.groupBy("run_id", "call_id").agg(
         F.first("row_id").alias("row_id"),
@@ -144,7 +148,7 @@ def call_states(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     ``permanent`` (another final status), ``exhausted`` (retryable, out of
     attempts) or ``pending`` (retryable; the next round sends it).
     """
-    last = with_reply(latest_attempts(log))
+    last = first_per_key(with_reply(log).drop("response_body", "request_body"), ["call_id"], [F.col("attempt").desc()])
     retryable = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
     outcome = (
         F.when(F.col("ok"), F.lit("ok"))
@@ -163,7 +167,7 @@ def call_states(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
 
 def request_pairs(log: DataFrame) -> DataFrame:
     """call_id, attempt, prompt and completion of each good attempt."""
-    good = with_reply(attempts(log)).where("ok")
+    good = attempts(with_reply(log).drop("response_body").where("ok"))
     return good.select(
         "call_id", "attempt", request_prompt(F.col("request_body")).alias("prompt"), F.col("text").alias("completion")
     )

@@ -38,6 +38,12 @@ def scan_jsonl(spark: SparkSession, root: str) -> DataFrame:
     return bundles.jsonl_rows(lines(spark, root))
 
 
+def dedup_uploaded_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Each bundle's distinct JSON-lines records, whatever the order of their
+    keys, with the first line and the number of copies."""
+    return bundles.distinct_objects(lines(spark, root))
+
+
 def rejected_jsonl_files(spark: SparkSession, root: str) -> DataFrame:
     """JSON-lines files rejected for a corrupt line, with the first one."""
     return bundles.rejected_jsonl_files(lines(spark, root))

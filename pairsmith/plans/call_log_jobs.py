@@ -20,9 +20,8 @@ from pairsmith.operators import prompts
 
 LOG = "completion_calls"
 MODEL = "acme-completions-1"
-# Best reply first: received last, then larger call id, then larger attempt.
-def best_first() -> list:
-    return [F.col("received_at").desc_nulls_last(), F.col("call_id").desc(), F.col("attempt").desc()]
+# Of several replies for one row the one received last counts, then the larger call id, then the larger attempt.
+LATEST_REPLY = ("received_at", "call_id", "attempt")
 
 
 def log(spark: SparkSession, root: str) -> DataFrame:
@@ -78,16 +77,16 @@ def http_bodies_to_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _counting_records(df: DataFrame) -> DataFrame:
-    good = calls.with_reply(calls.attempts(df)).where("ok")
-    return good.select("run_id", "row_id", "call_id", "attempt", "received_at",
-                       F.col("text").alias("generated_response"))
+    """Good replies as records of a run output; repeated deliveries may repeat."""
+    return calls.with_reply(df).where("ok").select(
+        "run_id", "row_id", "call_id", "attempt", "received_at", F.col("text").alias("generated_response"))
 
 
 def upsert_run_output(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Apply every good logged reply as an upsert keyed by (run_id, row_id)
     to a run output table, and return the table."""
     table = table or upserts.new_table(spark, "run_output")
-    upserts.upsert(spark, table, _counting_records(log(spark, root)), ["run_id", "row_id"], best_first())
+    upserts.upsert(spark, table, _counting_records(log(spark, root)), ["run_id", "row_id"], LATEST_REPLY)
     return upserts.read(spark, table).select(
         "run_id", "row_id", "call_id", "attempt", "received_at", "generated_response"
     )
@@ -114,18 +113,16 @@ def resume_generation(spark: SparkSession, root: str, output: str | None = None,
     latest = calls.latest_requests(records).select(
         "run_id", "row_id", "prompt", json_string_at(F.col("request_body"), "$.model").alias("model")
     )
-    best = calls.best_replies(records).select("run_id", "row_id", F.col("text").alias("generated_response"))
-    reused = latest.join(best, ["run_id", "row_id"]).select(
-        "run_id", "row_id", "prompt", "generated_response", F.lit(True).alias("reused")
-    )
+    best = calls.best_replies(records).select("run_id", "row_id", F.col("text").alias("generated_response"), *LATEST_REPLY)
+    columns = ["run_id", "row_id", "prompt", "generated_response", "reused", *LATEST_REPLY]
+    reused = latest.join(best, ["run_id", "row_id"]).withColumn("reused", F.lit(True)).select(columns)
     todo = latest.join(best, ["run_id", "row_id"], "left_anti")
-    if upserts._exists(spark, output):
+    if upserts.exists(spark, output):
         todo = todo.join(upserts.read(spark, output).select("run_id", "row_id"), ["run_id", "row_id"], "left_anti")
-    fresh = http.generate_http(todo, spec, F.coalesce(F.col("model"), F.lit(MODEL)),
-                               partitions=inference.task_count(todo)).select(
-        "run_id", "row_id", "prompt", "generated_response", F.lit(False).alias("reused")
-    )
-    upserts.upsert(spark, output, reused.unionByName(fresh), ["run_id", "row_id"], [F.col("reused").desc()])
+    fresh = http.generate_http(todo, spec, F.coalesce(F.col("model"), F.lit(MODEL)), partitions=inference.task_count(todo))
+    fresh = fresh.withColumns({"reused": F.lit(False), "received_at": F.current_timestamp(), "call_id": F.lit(None).cast("long"), "attempt": F.lit(None).cast("int")})
+    # A logged reply counts before a new one, also if it is logged after the restart.
+    upserts.upsert(spark, output, reused.union(fresh.select(columns)), ["run_id", "row_id"], ("reused", *LATEST_REPLY))
     return upserts.read(spark, output).select("run_id", "row_id", "prompt", "generated_response", "reused")
 
 

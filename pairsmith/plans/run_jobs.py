@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pairsmith.functions.text import md5_hex
 from pairsmith.operators import prompts
-from pairsmith.plans import outputs, runs
+from pairsmith.operators.backends import BackendSpec
+from pairsmith.plans import batches, outputs, runs
 from pairsmith.plans.spec import FILE_FORMATS, RunSpec, validate_specs
 from pairsmith.plans.storage import scratch_path
 from pairsmith.sources import bundles
@@ -93,9 +94,43 @@ def generate_dataset_bundle(spark: SparkSession, root: str, run_id: int | None =
 
 def run_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded, capped, sampled, deduplicated, prompted and saved for
-    every hub spec with a dataset name, all runs counted in the same
-    passes that draw their rows."""
-    return runs.stage_counts_all(spark, list(load_specs(spark, root).values()), root)
+    every hub spec with a dataset name, from one pass over the snapshot."""
+    specs = [s for s in load_specs(spark, root).values() if s.dataset_type == "huggingface" and s.dataset_name]
+    counts = batches.stage_counts(spark, specs, root)
+    n = {"prompted": "deduplicated", "saved": "deduplicated"}
+    stages = F.array(*[F.struct(F.lit(name).alias("stage"), F.col(n.get(name, name)).alias("n_rows")) for name in runs.STAGES])
+    return counts.select("run_id", F.inline(stages))
+
+
+def valid_specs(spark: SparkSession, root: str, dataset_type: str) -> list[RunSpec]:
+    """The specs of a type in which :func:`validate_run_specs` finds no fault."""
+    columns = read_table(spark, root, "source_rows").columns
+    return [s for s in load_specs(spark, root).values() if s.dataset_type == dataset_type and not s.faults(columns)]
+
+
+def stage_counts_all_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded, capped, sampled and deduplicated of every valid hub run."""
+    return batches.stage_counts(spark, valid_specs(spark, root, "huggingface"), root)
+
+
+def run_submitted_specs(spark: SparkSession, root: str, output_root: str | None = None, backend: BackendSpec | None = None,
+                        failures: str | None = None) -> DataFrame:
+    """Run all specs in the order of their submission and return the records that
+    their outputs hold in the end.
+
+    Failed runs are written with their reasons to the table ``failures`` (a fresh
+    one under the shared folder by default). ``backend`` answers for all models;
+    by default a stand-in does, whose response is a digest of the prompt.
+    """
+    columns = read_table(spark, root, "source_rows").columns
+    order = read_table(spark, root, SPECS).select("run_id", "submitted_at").collect()
+    specs = load_specs(spark, root)
+    submitted = [specs[r.run_id] for r in sorted(order, key=lambda r: (r.submitted_at, r.run_id))]
+    batch = batches.run_batch(spark, [(s, sorted(s.faults(columns))) for s in submitted], root,
+                              output_root or scratch_path(spark, "runs"), backend or BackendSpec("digest", {}))
+    reasons = spark.createDataFrame(sorted(batch.failed.items()), "run_id long, reason string")
+    reasons.write.mode("overwrite").parquet(failures or scratch_path(spark, "failed-runs"))
+    return batches.saved_records(spark, batch)
 
 
 def source_dispatch(spark: SparkSession, root: str, files_root: str | None = None) -> DataFrame:

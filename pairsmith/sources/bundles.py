@@ -22,8 +22,8 @@ back into records without ever gathering a whole file in one place:
 * A quote left open at the end of a file would make the rest of the file
   one record; that record is quarantined (``unterminated_quote``) instead
   of being gathered into one task.
-* **JSONL.** Each line is parsed on its own with Spark's variant parser; a
-  non-empty line that is not a JSON object is bad, and a file with any bad
+* **JSONL.** Each line is parsed on its own
+  (:mod:`pairsmith.functions.objects`); a non-empty line that is not a JSON object is bad, and a file with any bad
   line contributes no records.
 """
 
@@ -36,6 +36,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsmith.functions.objects import object_entries
 from pairsmith.functions.shipping import ship_package
 from pairsmith.operators.ordering import running_total
 from pairsmith.plans.storage import save_and_reload
@@ -200,11 +201,24 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 
 def _json_line(lines: DataFrame) -> DataFrame:
-    body = F.trim(F.col("line"), F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(body)
-    return lines.withColumn("__blank", body == F.lit("")).withColumn(
-        "__object", F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    ).withColumn("__value", parsed)
+    """Add ``__blank``, ``__record`` (the entries of a line that is a JSON object)
+    and ``__object``."""
+    parsed = lines.withColumn("__blank", F.trim(F.col("line"), F.lit(" \t\r\n")) == F.lit("")).withColumn("__record", object_entries(F.col("line")))
+    return parsed.withColumn("__object", F.col("__record").isNotNull())
+
+
+def distinct_objects(lines: DataFrame) -> DataFrame:
+    """The distinct records of each bundle's JSON-lines files, compared as maps.
+
+    ``record`` maps an object's keys to their values as text. Key order, spacing
+    and escaping don't matter; lines that are no object are left out. line_id,
+    file_name and line_no are those of the first line with the record, ``copies``
+    is the number of its lines. Copies are merged before anything is shuffled.
+    """
+    found = _json_line(jsonl_files(lines)).where("__object")
+    first = F.min(F.struct("file_name", "line_no", "line_id")).alias("first")
+    merged = found.groupBy("bundle", "__record").agg(first, F.count("*").alias("copies"))
+    return merged.select("first.line_id", "bundle", "first.file_name", "first.line_no", F.map_from_entries("__record").alias("record"), "copies")
 
 
 def jsonl_rows(lines: DataFrame) -> DataFrame:
@@ -216,7 +230,7 @@ def jsonl_rows(lines: DataFrame) -> DataFrame:
     good = parsed.join(bad_files, FILE, "left_anti")
     return good.select(
         *FILE, "line_no",
-        *[F.try_variant_get(F.col("__value"), f"$.{c}", "string").alias(c) for c in JSONL_COLUMNS],
+        *[F.try_element_at(F.map_from_entries("__record"), F.lit(c)).alias(c) for c in JSONL_COLUMNS],
     )
 
 

@@ -95,10 +95,6 @@ def generation_stream(spark: SparkSession, source: str, schema: T.StructType, ou
                 .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
-def _best_first():
-    return [F.col("received_at").desc_nulls_last(), F.col("call_id").desc(), F.col("attempt").desc()]
-
-
 def reply_ingest_stream(spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str,
                         trigger: dict | None = None, max_files: int | None = None):
     """Upsert each micro-batch's good replies into the table at ``table``,
@@ -109,7 +105,7 @@ def reply_ingest_stream(spark: SparkSession, source: str, schema: T.StructType,
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upserts.upsert(batch.sparkSession, table, batch, ["run_id", "row_id"], _best_first())
+        upserts.upsert(batch.sparkSession, table, batch, ["run_id", "row_id"], ("received_at", "call_id", "attempt"))
 
     return _run(good.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger)
 

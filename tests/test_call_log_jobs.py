@@ -72,14 +72,14 @@ def test_upsert_is_idempotent_and_order_free(spark, root):
     records = C._counting_records(C.log(spark, root))
     a = upserts.new_table(spark, "a")
     b = upserts.new_table(spark, "b")
-    upserts.upsert(spark, a, records, ["run_id", "row_id"], C.best_first())
-    upserts.upsert(spark, a, records, ["run_id", "row_id"], C.best_first())
+    upserts.upsert(spark, a, records, ["run_id", "row_id"], C.LATEST_REPLY)
+    upserts.upsert(spark, a, records, ["run_id", "row_id"], C.LATEST_REPLY)
     late = records.where(F.col("received_at") >= F.lit("2026-03-01"))
     early = records.where((F.col("received_at") < F.lit("2026-03-01")) | F.col("received_at").isNull())
-    upserts.upsert(spark, b, late, ["run_id", "row_id"], C.best_first())
-    upserts.upsert(spark, b, early, ["run_id", "row_id"], C.best_first())
-    rows_a = sorted(map(tuple, upserts.read(spark, a).drop("bucket").collect()))
-    rows_b = sorted(map(tuple, upserts.read(spark, b).drop("bucket").collect()))
+    upserts.upsert(spark, b, late, ["run_id", "row_id"], C.LATEST_REPLY)
+    upserts.upsert(spark, b, early, ["run_id", "row_id"], C.LATEST_REPLY)
+    rows_a = sorted(map(tuple, upserts.read(spark, a).collect()))
+    rows_b = sorted(map(tuple, upserts.read(spark, b).collect()))
     assert rows_a == rows_b
     assert len(rows_a) == C.upsert_run_output(spark, root).count()
 
@@ -182,8 +182,8 @@ def test_token_stays_out_of_plans(spark, monkeypatch):
 def test_upsert_keeps_the_recorded_bucket_count(spark, root):
     records = C._counting_records(C.log(spark, root))
     table = upserts.new_table(spark, "recorded")
-    upserts.upsert(spark, table, records, ["run_id", "row_id"], C.best_first(), buckets=16)
-    upserts.upsert(spark, table, records, ["run_id", "row_id"], C.best_first(), buckets=64)
+    upserts.upsert(spark, table, records, ["run_id", "row_id"], C.LATEST_REPLY)
+    upserts.upsert(spark, table, records, ["run_id", "row_id"], C.LATEST_REPLY)
     got = upserts.read(spark, table)
     assert got.count() == got.select("run_id", "row_id").distinct().count() == C.upsert_run_output(spark, root).count()
 
