@@ -271,85 +271,6 @@ def read_json_arrays(spark: SparkSession, path: str, schema) -> DataFrame:
     return outputs.read(spark, path, "json", schema=schema)
 
 
-# Context window (tokens) assumed per backend when a spec gives none:
-# vLLM's max_model_len default, Unsloth's max_seq_length default, and the
-# same 4,096 for the transformers pipeline and the completion service.
-DEFAULT_CONTEXT = {"vllm": 4096, "unsloth": 2048, "hf_transformers": 4096, "http": 4096}
-DEFAULT_MAX_NEW_TOKENS = 512
-
-
-def estimated_tokens(prompt):
-    """Token estimate of a prompt: its UTF-8 bytes / 4, rounded up.
-
-    Byte-level BPE vocabularies average about four bytes per token on
-    Latin-script text and fewer on other scripts, which this counts as more
-    bytes. Computed on the JVM, in generated code.
-    """
-    return F.ceil(F.octet_length(prompt) / F.lit(4)).cast("long")
-
-
-def tokenizer_counter(tokenizer_file: str):
-    """Exact token counts with a ``tokenizers`` JSON file (loaded once per
-    Python worker), as an Arrow-batched UDF."""
-    import pandas as pd
-
-    from pairsmith.functions.shipping import ship_package
-
-    ship_package(SparkSession.active())
-
-    @F.pandas_udf("long")
-    def count(prompts: pd.Series) -> pd.Series:
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_file)
-        encoded = tok.encode_batch(prompts.tolist(), add_special_tokens=False)
-        return pd.Series([len(e.ids) for e in encoded], dtype="int64")
-
-    return count
-
-
-def context_overflow_check(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Prompts whose token count plus max_new_tokens exceeds the context.
-
-    For every valid hub spec, every row of its split is rendered with the
-    spec's template (all specs in one pass: the snapshot is joined to the
-    specs and the prompt chosen per run). Columns: run_id, row_id,
-    prompt_tokens, max_new_tokens, context_length, overflow. Token counts
-    are estimates unless ``tokenizer_file`` is given.
-    """
-    valid = {r.run_id for r in validate_run_specs(spark, root).where(F.size("errors") == 0).collect()}
-    specs = [s for rid, s in sorted(load_specs(spark, root).items())
-             if rid in valid and s.dataset_type == "huggingface"]
-    if not specs:
-        return spark.createDataFrame([], "run_id long, row_id long, prompt_tokens long, max_new_tokens long, "
-                                         "context_length long, overflow boolean")
-    budget = spark.createDataFrame(
-        [(s.run_id, s.dataset_name, s.subset, s.split or "train", s.text,
-          int(s.max_new_tokens or DEFAULT_MAX_NEW_TOKENS),
-          DEFAULT_CONTEXT["http" if s.is_http else s.model_type]) for s in specs],
-        "run_id long, dataset_name string, subset_name string, split_name string, text_column string, "
-        "max_new_tokens long, context_length long",
-    )
-    snapshot = read_table(spark, root, "source_rows")
-    joined = snapshot.join(
-        F.broadcast(budget),
-        (snapshot["dataset"] == budget["dataset_name"]) & snapshot["subset"].eqNullSafe(budget["subset_name"])
-        & (snapshot["split"] == budget["split_name"]),
-    )
-    prompt = None
-    for s in specs:
-        expr = prompts.prompt_column(snapshot, s.template, s.text)
-        prompt = (F.when(F.col("run_id") == s.run_id, expr) if prompt is None
-                  else prompt.when(F.col("run_id") == s.run_id, expr))
-    counted = joined.withColumn("__prompt", prompt)
-    tokens = tokenizer_counter(tokenizer_file)(F.col("__prompt")) if tokenizer_file else estimated_tokens(
-        F.col("__prompt"))
-    return counted.select(
-        "run_id", "row_id", tokens.alias("prompt_tokens"), "max_new_tokens", "context_length",
-        ((tokens + F.col("max_new_tokens")) > F.col("context_length")).alias("overflow"),
-    )
-
-
 # Reference SQL (DuckDB dialect): every sink round trip but CSV returns the
 # stand-in run output unchanged.
 STAND_IN_OUTPUT_SQL = """
