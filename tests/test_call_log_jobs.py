@@ -179,7 +179,7 @@ def test_token_stays_out_of_plans(spark, monkeypatch):
     assert out.first().generated_response.startswith("r-")
 
 
-def test_upsert_keeps_the_recorded_bucket_count(spark, root):
+def test_upsert_of_the_same_records_keeps_one_row_a_key(spark, root):
     records = C._counting_records(C.log(spark, root))
     table = upserts.new_table(spark, "recorded")
     upserts.upsert(spark, table, records, ["run_id", "row_id"], C.LATEST_REPLY)
