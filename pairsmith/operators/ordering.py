@@ -34,27 +34,50 @@ def dense_position(
     rows are saved once to the session's shared folder, so the range
     shuffle runs once and a retried task cannot renumber rows.
     """
+    ranged = _numbered_by_task(df, order, partitions)
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = sizes.select(
+        "__part",
+        (F.sum("__rows").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
+    ).fillna(0, subset=["__offset"])
+    return (
+        ranged.join(F.broadcast(offsets), "__part")
+        .withColumn(name, F.col("__offset") + F.col("__local"))
+        .drop("__part", "__local", "__offset")
+    )
+
+
+def _numbered_by_task(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, saved with the number of
+    its range (``__part``) and the row's number in it (``__local``)."""
     from pairsmith.plans.storage import save_and_reload
 
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(f"`{o}`") for o in order]
-    ranged = save_and_reload(
+    return save_and_reload(
         df.repartitionByRange(n_parts, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)),
         "positions",
     )
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__rows").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
+
+
+def position_in_group(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Add ``name``: the 0-based rank of each row among the rows with its
+    ``groups`` values (never null), in ``order``.
+
+    A group of any size spreads over many tasks: only the row counts of each
+    group in each range are added up.
+    """
+    ranged = _numbered_by_task(df, [*groups, *order])
+    sizes = ranged.groupBy(*groups, "__part").agg(F.count(F.lit(1)).alias("__rows"), F.min("__local").alias("__first"))
+    before = F.sum("__rows").over(Window.partitionBy(*groups).orderBy("__part")) - F.col("__rows")
+    shifts = sizes.select(*groups, "__part", (before - F.col("__first")).alias("__shift"))
     return (
-        ranged.join(F.broadcast(offsets), "__part")
-        .withColumn(name, F.col("__offset") + F.col("__local"))
-        .drop("__part", "__local", "__offset")
+        ranged.join(shifts, [*groups, "__part"])
+        .withColumn(name, F.col("__local") + F.col("__shift"))
+        .drop("__part", "__local", "__shift")
     )
 
 

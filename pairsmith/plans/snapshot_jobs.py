@@ -69,6 +69,18 @@ def scan_dataset_split(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.read_staged_splits(spark, staged, df.schema, splits)
 
 
+def stage_snapshot(spark: SparkSession, root: str, path: str | None = None,
+                   rows_per_file: int = snapshot.ROWS_PER_FILE) -> DataFrame:
+    """The whole snapshot staged in files of bounded size for each split, under
+    ``path`` or a fresh folder; returns each row's file and place in it."""
+    from pairsmith.plans.storage import scratch_path
+
+    df = rows(spark, root)
+    path = path or scratch_path(spark, "staged-snapshot")
+    snapshot.stage_snapshot(df, path, rows_per_file)
+    return snapshot.staged_positions(spark, path, df.schema)
+
+
 def text_as_string(spark: SparkSession, root: str, column: str = TEXT_COLUMN) -> DataFrame:
     """row_id and the text column rendered as text (null as ``None``)."""
     df = rows(spark, root)
@@ -218,6 +230,12 @@ SELECT row_id, dataset, coalesce(instruction, 'None') AS prompt FROM source_rows
 QUALIFY row_number() OVER (PARTITION BY instruction ORDER BY dataset, shard, line_no, row_id) = 1
 """
 
+STAGED_PLACES_SQL = """
+SELECT row_id, dataset, subset, split, place // 5000 AS file_no, place % 5000 AS position
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset, subset, split ORDER BY shard, line_no, row_id) - 1 AS place
+      FROM source_rows)
+"""
+
 SPLIT_SIZES_SQL = """
 SELECT dataset, subset, split, count(*) AS n_rows,
        count(DISTINCT instruction) + max(CASE WHEN instruction IS NULL THEN 1 ELSE 0 END) AS n_texts,

@@ -13,6 +13,7 @@ CASES = [
     (J.dedup_by_column, J.FIRST_ROW_PER_TEXT_SQL),
     (J.dedup_rows, J.FIRST_ROW_PER_RECORD_SQL),
     (J.row_position, J.FILE_ORDER_POSITION_SQL),
+    (J.stage_snapshot, J.STAGED_PLACES_SQL),
     (J.dedup_then_prompt, J.PROMPTS_OF_FIRST_ROWS_SQL),
     (J.split_sizes, J.SPLIT_SIZES_SQL),
     (J.null_text_report, J.PLACEHOLDER_TEXTS_SQL),
@@ -163,8 +164,8 @@ def test_staged_split_prunes_other_folders(spark, root, tmp_path):
     got = snapshot.read_staged_split(spark, path, df.schema, first.dataset, first.subset, first.split)
     assert got.schema == df.schema
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "isnotnull(dataset" in plan
-    assert f"(split#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert all(f"({folder}#" in filters for folder in snapshot.FOLDERS)
     want = df.where((F.col("dataset") == first.dataset) & F.col("subset").eqNullSafe(first.subset)
                     & (F.col("split") == first.split))
     assert sorted(map(tuple, got.select("row_id").collect())) == sorted(map(tuple, want.select("row_id").collect()))
@@ -188,6 +189,26 @@ def test_listed_splits_read_in_one_scan(spark, root, tmp_path):
         r.row_id for r in df.where(cond).select("row_id").collect())
 
 
+def test_splits_are_staged_in_full_files_and_replaced(spark, odd_root, tmp_path):
+    from pairsmith.sources import snapshot
+
+    # Made-up names: null and empty subsets, a number, and names that differ in case only.
+    names = [("7", None, "train"), ("7", "", "train"), ("7", "A/b", "train"), ("7", "a/B", "train")]
+    found = J.rows(spark, odd_root)
+    df = spark.createDataFrame([(d, s, sp, "x", i // 2, 100 * k + i) for k, (d, s, sp) in enumerate(names) for i in range(10 + k)],
+                               "dataset string, subset string, split string, shard string, line_no long, row_id long")
+    path = str(tmp_path / "staged")
+    for data in (df.where("row_id < 5"), df.repartition(7), df.coalesce(1)):
+        snapshot.stage_snapshot(data, path, rows_per_file=4)
+        got = {r.row_id: (r.dataset, r.subset, r.split, r.file_no, r.position) for r in snapshot.staged_positions(spark, path, df.schema).collect()}
+        assert got == {r.row_id: (r.dataset, r.subset, r.split, r.row_id % 100 // 4, r.row_id % 100 % 4) for r in data.collect()}
+    assert snapshot.read_staged_split(spark, path, df.schema, "7", "").count() == 11
+    with pytest.raises(ValueError, match="no split 'test'"):
+        snapshot.read_staged_split(spark, path, df.schema, "7", "", "test")
+    snapshot.stage_snapshot(found, str(tmp_path / "odd"))
+    assert snapshot.open_staged(spark, str(tmp_path / "odd"), found.schema).exceptAll(found).isEmpty()
+
+
 def test_positions_do_not_depend_on_partitioning(spark, root):
     from pairsmith.operators.ordering import dense_position
 
