@@ -107,7 +107,7 @@ def scan_file_bundle(spark: SparkSession, root: str) -> DataFrame:
     stacked by column name. A run listing an absent file contributes no rows
     (see :func:`missing_listed_files`)."""
     listed = listed_files(read_table(spark, root, "run_specs"))
-    rows = bundles.csv_rows(lines(spark, root))
+    rows = bundles.csv_rows(bundles.lines_of_files(lines(spark, root), listed))
     broken = missing_listed_files(spark, root).select("run_id").distinct()
     ok = listed.join(broken, "run_id", "left_anti")
     return ok.join(rows, ["bundle", "file_name"]).select(

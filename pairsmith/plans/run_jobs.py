@@ -153,12 +153,11 @@ def source_dispatch(spark: SparkSession, root: str, files_root: str | None = Non
         & (F.coalesce(F.col("s.split"), F.lit("train")) == F.col("c.split")),
         "left",
     ).groupBy(F.col("s.run_id").alias("run_id")).agg(F.coalesce(F.sum("c.n"), F.lit(0)).alias("hub_rows"))
-    records = bundles.csv_rows(read_table(spark, root, "bundle_lines")).groupBy("bundle", "file_name").agg(
-        F.count(F.lit(1)).alias("n")
-    )
     listed = specs.where(F.col("dataset_type") == "kaggle").select(
         "run_id", "bundle", F.explode_outer("bundle_files").alias("file_name")
     )
+    lines = bundles.lines_of_files(read_table(spark, root, "bundle_lines"), listed)
+    records = bundles.csv_rows(lines).groupBy("bundle", "file_name").agg(F.count(F.lit(1)).alias("n"))
     kaggle = listed.join(records, ["bundle", "file_name"], "left").groupBy("run_id").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("bundle_rows")
     )

@@ -7,12 +7,10 @@ back into records without ever gathering a whole file in one place:
 
 * **CSV.** A quote opens a field only at the field's start, so whether a
   line ends inside quotes depends on the line and on how it began. Both cases
-  are worked out for every line by itself. Most lines that hold quotes end the
-  same way in either case; the others keep or flip the state. Running totals
-  over the file (:func:`pairsmith.operators.ordering.running_total`, chunked so
-  a huge file spreads over many tasks) then give each line's real state, and
-  another one numbers the records. They run over a narrow, saved table of
-  per-line facts. Lines are then grouped per record -- a few lines each -- and
+  are worked out for every line, and for every chunk of consecutive lines. A
+  small table of chunks then tells how each chunk really begins and how many
+  records come before it. With it each chunk puts its lines together to records
+  by itself, so a huge file spreads over many tasks and its text is shuffled once;
   the record text is split into fields by Python's ``csv`` module in an
   Arrow-batched UDF. Each file is read with its own header, so columns are
   matched by name, never by position. A carriage return just before a line
@@ -23,8 +21,8 @@ back into records without ever gathering a whole file in one place:
   one record; that record is quarantined (``unterminated_quote``) instead
   of being gathered into one task.
 * **JSONL.** Each line is parsed on its own
-  (:mod:`pairsmith.functions.objects`); a non-empty line that is not a JSON object is bad, and a file with any bad
-  line contributes no records.
+  (:mod:`pairsmith.functions.objects`); a non-empty line that is not a JSON
+  object is bad, and a file with any bad line contributes no records.
 """
 
 from __future__ import annotations
@@ -33,13 +31,11 @@ import csv
 import io
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairsmith.functions.objects import object_entries
 from pairsmith.functions.shipping import ship_package
-from pairsmith.operators.ordering import running_total
-from pairsmith.plans.storage import save_and_reload
 
 FILE = ["bundle", "file_name"]
 # Column names a bundle CSV file may carry, in output order.
@@ -48,6 +44,9 @@ JSONL_COLUMNS = ("text", "label", "source", "lang")
 # Field values read as null in bundle CSV files.
 CSV_NULLS = ("", "NA", "null")
 
+# Consecutive lines of a CSV file that one task reads together.
+CHUNK_LINES = 10_000
+
 _IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_IN_QUOTES}"[^,]*+|(?!")[^,]*+)'
 _LEFT_OPEN = f'(?:{_FIELD},)*+"{_IN_QUOTES}'
@@ -60,6 +59,12 @@ def csv_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(".csv"))
 
 
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the named ``files`` (bundle, file_name) only, so that no other
+    file is parsed."""
+    return lines.join(files.select(*FILE).distinct(), FILE, "left_semi")
+
+
 def jsonl_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(".jsonl"))
 
@@ -68,54 +73,75 @@ def _strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
-def record_marks(lines: DataFrame) -> DataFrame:
-    """(bundle, file_name, line_no, record_no, open_after) of every CSV line.
+def _with_flips(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Add ``__flips`` and ``__settled``, from which :func:`_open_after` tells
+    whether a row ends inside quotes. ``opens`` and ``stays`` say so for a row that
+    begins outside and inside of them."""
+    window = Window.partitionBy(*within).orderBy(order)
+    flips = rows.withColumn("__flips", F.sum((F.col("opens") & ~F.col("stays")).cast("long")).over(window))
+    # A row that ends alike in both cases settles the state; later flips change it.
+    settles = F.when(F.col("opens") == F.col("stays"), F.col("opens").cast("long") + F.col("__flips"))
+    return flips.withColumn("__settled", F.last(settles, ignorenulls=True).over(window))
+
+
+def _open_after(begins_open: Column) -> Column:
+    return (F.coalesce("__settled", begins_open.cast("long")) + F.col("__flips")) % 2 == 1
+
+
+def _line_facts(lines: DataFrame) -> DataFrame:
+    return csv_files(lines).withColumns({
+        "chunk": F.floor((F.col("line_no") - 1) / CHUNK_LINES).cast("long"),
+        "opens": F.col("line").rlike(OPENS), "stays": F.col("line").rlike(STAYS_OPEN),
+        "filled": (F.col("line_no") > 1) & ~F.col("line").isin("", "\r")})
+
+
+def chunk_starts(lines: DataFrame) -> DataFrame:
+    """How each chunk of a CSV file's lines begins and ends: whether inside
+    quotes, the records begun before it, and those begun by its end.
 
-    ``record_no`` is 1-based among the data records of the file; header and
-    blank lines outside quotes get null. ``open_after`` tells whether the
-    line ends inside a quoted field. The line text is read once, for the saved
-    per-line facts that everything else runs on.
+    Every chunk is worked out for both ways to begin, from facts of a few bytes a
+    line; the chunks of a file, few against its lines, then settle which one holds.
     """
-    marks = save_and_reload(
-        csv_files(lines).select(*FILE, "line_no", F.col("line").isin("", "\r").alias("empty"),
-                                F.col("line").rlike(OPENS).alias("opens"), F.col("line").rlike(STAYS_OPEN).alias("stays")),
-        "csv-line-marks",
-    )
-    fixed, flips = F.col("opens") == F.col("stays"), F.col("opens") & ~F.col("stays")
-    marks = marks.withColumns({"__fixed": fixed.cast("long"), "__flip": flips.cast("long")})
-    counted = running_total(running_total(marks, FILE, "line_no", "__fixed", "__settled"), FILE, "line_no", "__flip", "__flips")
-    # After its last settled line, a file's state changes with each flip.
-    settled = counted.where("__fixed = 1").select(
-        *FILE, F.col("__settled").alias("__before"), (F.col("opens").cast("long") + F.col("__flips")).alias("__base"))
-    before = counted.withColumn("__before", F.col("__settled") - F.col("__fixed")).join(settled, [*FILE, "__before"], "left")
-    open_before = (F.coalesce("__base", F.lit(0)) + F.col("__flips") - F.col("__flip")) % 2 == 1
-    flagged = (
-        before.withColumn("open_before", open_before)
-        .withColumn("open_after", F.when(F.col("open_before"), F.col("stays")).otherwise(F.col("opens")))
-        .withColumn("__start", ((~F.col("open_before")) & (F.col("line_no") > 1) & ~F.col("empty")).cast("long"))
-        .drop("__before", "__base", "__settled", "__flips")
-    )
-    numbered = running_total(flagged, FILE, "line_no", "__start", "record_no")
-    blank = ((~F.col("open_before")) & F.col("empty")) | (F.col("line_no") == F.lit(1))
-    # A quote left open at the end of a file makes its last record run to
-    # the end; such a record is flagged rather than gathered into one task.
-    ends = flagged.groupBy(*FILE).agg(F.max_by("open_after", "line_no").alias("__open_at_end"))
-    last = flagged.groupBy(*FILE).agg(F.sum("__start").alias("__records"))
-    return (
-        numbered.join(ends, FILE).join(last, FILE)
-        .select(
-            *FILE, "line_no", F.when(~blank, F.col("record_no")).alias("record_no"), "open_after",
-            (F.col("__open_at_end") & (F.col("record_no") == F.col("__records")) & ~blank).alias("unterminated"),
-        )
-    )
+    facts = _line_facts(lines).select(*FILE, "chunk", "line_no", "opens", "stays", "filled")
+    states = _with_flips(facts, [*FILE, "chunk"], "line_no")
+    window = Window.partitionBy(*FILE, "chunk").orderBy("line_no")
+    for way in (False, True):
+        after, starts = ("after_open", "starts_open") if way else ("after_closed", "starts_closed")
+        states = states.withColumn(after, _open_after(F.lit(way)))
+        states = states.withColumn(starts, F.col("filled") & ~F.lag(after, 1, way).over(window))
+    chunks = states.groupBy(*FILE, "chunk").agg(
+        F.max_by("after_closed", "line_no").alias("opens"), F.max_by("after_open", "line_no").alias("stays"),
+        F.count_if("starts_closed").alias("starts_closed"), F.count_if("starts_open").alias("starts_open"))
+    by_file = Window.partitionBy(*FILE)
+    ends = _with_flips(chunks, FILE, "chunk").withColumn("ends_open", _open_after(F.lit(False)))
+    begins = ends.withColumn("begins_open", F.lag("ends_open", 1, False).over(by_file.orderBy("chunk")))
+    begun = begins.withColumn("begun", F.when(F.col("begins_open"), F.col("starts_open")).otherwise(F.col("starts_closed")))
+    done = begun.withColumn("records_after", F.sum("begun").over(by_file.orderBy("chunk")))
+    # A quote left open at the end of a file makes its last record run to the end.
+    endless = F.when(F.max_by("ends_open", "chunk").over(by_file), F.max("records_after").over(by_file))
+    return done.select(*FILE, "chunk", "begins_open", "ends_open", (F.col("records_after") - F.col("begun")).alias("records_before"),
+                       "records_after", endless.alias("endless_record"))
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """Each CSV line with its ``record_no`` (see :func:`record_marks`) and
-    ``clean``: the line without a trailing carriage return outside quotes."""
-    joined = csv_files(lines).join(record_marks(lines), [*FILE, "line_no"])
-    clean = F.when(~F.col("open_after"), _strip_cr(F.col("line"))).otherwise(F.col("line"))
-    return joined.withColumn("clean", clean)
+    """Each CSV line with ``record_no`` (1-based among its file's data records;
+    null for the header and for blank lines outside quotes) and ``clean``, the
+    line without a trailing carriage return outside quotes.
+
+    ``unterminated`` marks the lines of a record that never closes its quote, and
+    ``crosses`` those of a record that other chunks hold a part of. The text is
+    shuffled once, into chunks of consecutive lines.
+    """
+    joined = _line_facts(lines).join(chunk_starts(lines), [*FILE, "chunk"])
+    window = Window.partitionBy(*FILE, "chunk").orderBy("line_no")
+    states = _with_flips(joined, [*FILE, "chunk"], "line_no").withColumn("open_after", _open_after(F.col("begins_open")))
+    states = states.withColumn("open_before", F.coalesce(F.lag("open_after").over(window), "begins_open"))
+    number = F.col("records_before") + F.count_if(F.col("filled") & ~F.col("open_before")).over(window)
+    in_record = F.col("filled") | (F.col("open_before") & (F.col("line_no") > 1))
+    crosses = (F.col("begins_open") & (F.col("record_no") == F.col("records_before"))) | (F.col("ends_open") & (F.col("record_no") == F.col("records_after")))
+    return states.withColumn("record_no", F.when(in_record, number)).select(
+        *lines.columns, "chunk", "record_no", F.when(F.col("open_after"), F.col("line")).otherwise(_strip_cr(F.col("line"))).alias("clean"),
+        F.coalesce(F.col("record_no") == F.col("endless_record"), F.lit(False)).alias("unterminated"), crosses.alias("crosses"))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -152,14 +178,16 @@ def csv_records(lines: DataFrame, numbered: DataFrame | None = None) -> DataFram
 
     Columns: bundle, file_name, record_no, line_id and line_no of its first
     line, fields (array, null tokens as null), n_fields, columns (header
-    names) and n_columns. The full lines are shuffled twice: joined to their
-    record numbers, then grouped into records.
+    names) and n_columns. Lines of a record are already together in their chunk;
+    only the parts of records that cross into another chunk are shuffled again.
     """
     numbered = numbered if numbered is not None else record_lines(lines)
-    assigned = numbered.where(F.col("record_no").isNotNull() & ~F.col("unterminated"))
-    grouped = assigned.groupBy(*FILE, "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "clean", "line_id"))).alias("parts")
-    )
+    assigned = numbered.where((F.col("record_no") > 0) & ~F.col("unterminated"))
+    parts = F.collect_list(F.struct("line_no", "clean", "line_id"))
+    held = assigned.groupBy(*FILE, "chunk", "record_no", "crosses").agg(parts.alias("parts"))
+    whole = held.where(~F.col("crosses")).select(*FILE, "record_no", "parts")
+    crossing = held.where("crosses").groupBy(*FILE, "record_no").agg(F.flatten(F.collect_list("parts")).alias("parts"))
+    grouped = whole.unionByName(crossing).withColumn("parts", F.array_sort("parts"))
     records = grouped.select(
         *FILE, "record_no",
         F.col("parts")[0]["line_id"].alias("line_id"),

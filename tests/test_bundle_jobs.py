@@ -46,7 +46,9 @@ def test_quotes_inside_fields_cost_no_record(spark):
     assert [[r.text, r.label] for r in rows] == [fields for _, fields in parse_csv_file(text)[1:]]
 
 
-def test_random_quotes_match_the_csv_module(spark):
+@pytest.mark.parametrize("chunk_lines", [1, 3, 10_000])
+def test_random_quotes_match_the_csv_module(spark, monkeypatch, chunk_lines):
+    monkeypatch.setattr(bundles, "CHUNK_LINES", chunk_lines)
     rng = random.Random(11)
     for _ in range(6):
         text = "text,label\n" + "".join(rng.choices('ab,"\n', weights=(6, 4, 3, 2, 3), k=150)) + 'x"\nlast,1'
