@@ -37,6 +37,7 @@ from pairsmith.functions.shipping import ship_package
 FORMATS = ("jsonl", "csv", "parquet", "json")
 SCHEMA_FILE = "_schema.json"
 SUCCESS_FILE = "_SUCCESS"
+SUPERSEDED_FILE = "_superseded"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -64,8 +65,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` committed (its ``_SUCCESS`` exists)."""
-    return exists(spark, os.path.join(path, SUCCESS_FILE))
+    """Whether a write to ``path`` committed: its ``_SUCCESS`` and, written last,
+    its schema exist."""
+    return all(exists(spark, os.path.join(path, name)) for name in (SUCCESS_FILE, SCHEMA_FILE))
 
 
 def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
@@ -191,16 +193,28 @@ def save(df: DataFrame, output_dir: str, experiment_name: str, fmt: str | None)
     return path
 
 
+def supersede_other_formats(spark: SparkSession, output_dir: str, experiment_name: str, fmt: str | None) -> None:
+    """Mark an experiment's outputs in formats other than ``fmt`` as replaced by a
+    later run. Their files stay; a lookup without a format passes them by until
+    they are written again."""
+    for name in FORMATS:
+        path = output_path(output_dir, experiment_name, name)
+        if name != check_format(fmt) and is_complete(spark, path):
+            _write_text_file(spark, os.path.join(path, SUPERSEDED_FILE), "")
+
+
 def find(spark: SparkSession, output_dir: str, experiment_name: str, fmt: str | None = None) -> tuple[str, str]:
     """``(path, format)`` of an experiment's completed output.
 
     With ``fmt`` only that format is tried; otherwise jsonl, csv, parquet
-    and json, in that order. Outputs without ``_SUCCESS`` are skipped.
+    and json, in that order, passing by those that a later run replaced.
+    Unfinished outputs are skipped.
     """
     candidates = [check_format(fmt)] if fmt else list(FORMATS)
     for name in candidates:
         path = output_path(output_dir, experiment_name, name)
-        if is_complete(spark, path):
+        replaced = not fmt and exists(spark, os.path.join(path, SUPERSEDED_FILE))
+        if is_complete(spark, path) and not replaced:
             return path, name
     raise FileNotFoundError(f"{output_dir} holds no finished output of {experiment_name!r}")
 

@@ -5,8 +5,8 @@ Rows are read with Structured Streaming from Parquet files as they land
 a checkpoint folder on shared storage, so a restarted query resumes where
 the last committed micro-batch ended:
 
-* first arrivals of each exact text: streaming ``dropDuplicates`` keyed on
-  the text -- the state is one entry per distinct text, spread over the
+* first arrivals of each exact text: each reading task drops its own repeats,
+  then streaming ``dropDuplicates`` keyed on the text -- the state is one entry per distinct text, spread over the
   shuffle partitions, and a value is never emitted twice, also after a
   restart;
 * generation: the same dedup, then the backend in ``mapInArrow``; the
@@ -26,11 +26,16 @@ then stop); pass ``trigger`` for a continuously running query.
 from __future__ import annotations
 
 import os
+from collections import OrderedDict
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairsmith.functions.shipping import ship_package
 from pairsmith.operators import inference, prompts
 from pairsmith.operators.backends import BackendSpec
 from pairsmith.operators.calls import with_reply
@@ -68,10 +73,37 @@ def _run(query_writer, trigger: dict | None):
     return query
 
 
-def first_arrivals(stream: DataFrame, column: str) -> DataFrame:
-    """Each row whose exact ``column`` value (null as one value) arrives for
-    the first time."""
-    return stream.dropDuplicates([column])
+def _drop_repeats(column: str, remembered: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's rows without those whose ``column`` value is among the last
+    ``remembered`` distinct ones that the task has seen."""
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: OrderedDict[bytes | None, None] = OrderedDict()
+        for batch in batches:
+            new = []
+            for row, value in enumerate(batch.column(column).to_pylist()):
+                digest = None if value is None else blake2b(str(value).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                if digest not in seen:
+                    new.append(row)
+                seen[digest] = None
+                seen.move_to_end(digest)
+                if len(seen) > remembered:
+                    seen.popitem(last=False)
+            yield batch.take(pa.array(new, pa.int64()))
+
+    return drop
+
+
+def first_arrivals(stream: DataFrame, column: str, remembered: int = 100_000) -> DataFrame:
+    """Each row whose exact ``column`` text (null as one value) arrives for
+    the first time.
+
+    Every task that reads rows first drops the repeats among its own, so a text
+    that fills most of a batch reaches the task with its state about once for
+    each reading task. What a task forgets, beyond its last ``remembered`` texts,
+    only costs rows in the shuffle.
+    """
+    ship_package(stream.sparkSession)
+    return stream.mapInArrow(_drop_repeats(column, remembered), stream.schema).dropDuplicates([column])
 
 
 def dedup_stream(spark: SparkSession, source: str, schema: T.StructType, output: str, checkpoint: str,
@@ -88,7 +120,7 @@ def generation_stream(spark: SparkSession, source: str, schema: T.StructType, ou
                       trigger: dict | None = None, max_files: int | None = None):
     """Generate one response for each new text value as rows arrive."""
     use_rocksdb(spark)
-    rows = first_arrivals(file_stream(spark, source, schema, max_files), column).select("row_id", column)
+    rows = first_arrivals(file_stream(spark, source, schema, max_files).select("row_id", column), column)
     with_prompt = rows.withColumn("prompt", prompts.prompt_column(rows, template, column))
     generated = inference.generate(with_prompt, spec)
     return _run(generated.writeStream.format("parquet").option("path", output)

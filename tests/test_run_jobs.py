@@ -196,3 +196,26 @@ def test_source_dispatch_counts_present_local_files(spark, root, tmp_path):
     got = {r.run_id: (r.n_rows, r.error) for r in R.source_dispatch(spark, root, files_root=str(tmp_path)).collect()}
     assert got[9000] == (3, None)
     assert got[9011] == (None, "not_found")
+
+
+def test_bundle_run_sets_aside_long_records_and_replaces_other_formats(spark, tmp_path):
+    # Made-up upload: its second record has one field too many.
+    lines = ["text,label", "a,1", "b,0,extra", "a,0", "c"]
+    rows = [(n, "own/pets", "pets.csv", n, line) for n, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "line_id long, bundle string, file_name string, line_no long, line string").write.parquet(str(tmp_path / "bundle_lines.parquet"))
+    root, out = str(tmp_path), str(tmp_path / "runs")
+
+    def run(fmt):
+        spec = RunSpec.from_row({"run_id": 1, "dataset_type": "kaggle", "bundle": "own/pets", "bundle_files": ["pets.csv"], "text_column": "text",
+                                 "dedup": True, "experiment_name": "pets", "output_format": fmt, "output_dir": "o", "model_type": "hf_transformers"}, "{text}")
+        return runs.run(spark, spec, root, out, dry_run=True)
+
+    for fmt in ("jsonl", "parquet"):
+        saved, counts = run(fmt)
+        assert sorted(r.text for r in saved.collect()) == ["a", "c"] and counts["loaded"] == 3
+        assert outputs.find(spark, f"{out}/o", "pets")[1] == fmt
+    assert outputs.find(spark, f"{out}/o", "pets", "jsonl")[1] == "jsonl"
+    left_out = spark.read.parquet(f"{out}/o/pets.quarantine").collect()
+    assert [(r.record_no, r.line_id, r.fields) for r in left_out] == [(2, 3, ["b", "0", "extra"])]
+    run("jsonl")
+    assert outputs.find(spark, f"{out}/o", "pets")[1] == "jsonl"

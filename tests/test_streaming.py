@@ -4,6 +4,7 @@ import os
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pairsmith.operators.backends import BackendSpec
@@ -43,6 +44,15 @@ def test_dedup_stream_survives_restart(spark, root, tmp_path):
     assert all(source[r] > 0 for r in rows_of_spark(got))
 
 
+def test_tasks_drop_their_own_repeats_before_the_shuffle():
+    texts = ["a", None, "a", "A", None, "b", "a", "c", "b"]
+    batches = [pa.RecordBatch.from_pydict({"n": pa.array(range(i, i + 3)), "t": pa.array(texts[i:i + 3], pa.string())}) for i in (0, 3, 6)]
+    kept = [n for b in incremental._drop_repeats("t", 100)(iter(batches)) for n in b.column("n").to_pylist()]
+    assert kept == [0, 1, 3, 5, 7]
+    short = [n for b in incremental._drop_repeats("t", 1)(iter(batches)) for n in b.column("n").to_pylist()]
+    assert short == list(range(9)) and all(b.num_rows == 0 for b in incremental._drop_repeats("t", 9)(iter([batches[0].slice(0, 0)])))
+
+
 def test_generation_stream_emits_each_text_once(spark, root, tmp_path):
     rows = spark.read.parquet(f"{root}/source_rows.parquet")
     staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
