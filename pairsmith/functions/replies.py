@@ -22,6 +22,14 @@ def json_string_at(body: Column, path: str) -> Column:
     return F.when(kind == F.lit("STRING"), at)
 
 
+def json_number_at(body: Column, path: str) -> Column:
+    """The number at JSON ``path`` of ``body`` as a double, or null when the body
+    is not JSON or the value there is missing or not a number."""
+    parsed = F.try_parse_json(body)
+    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.try_variant_get(parsed, path, "double"))
+
+
 def reply_text(body: Column) -> Column:
     """``choices[0].text`` of a completion reply when it is a string, else null."""
     return json_string_at(body, "$.choices[0].text")

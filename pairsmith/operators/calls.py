@@ -12,10 +12,10 @@ one row per map task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsmith.functions.replies import reply_text, request_prompt
+from pairsmith.functions.replies import json_number_at, json_string_at, reply_text, request_prompt
 from pairsmith.operators.dedup import first_per_key
 
 ATTEMPT_KEY = ("call_id", "attempt")
@@ -171,3 +171,23 @@ def request_pairs(log: DataFrame) -> DataFrame:
     return good.select(
         "call_id", "attempt", request_prompt(F.col("request_body")).alias("prompt"), F.col("text").alias("completion")
     )
+
+
+def token_bill(log: DataFrame) -> DataFrame:
+    """Per run: replies with status 200, their prompt and completion tokens, the
+    tokens of replies that no output keeps, and the replies cut short.
+
+    An output keeps the good reply received last for each of a run's rows. A
+    reply without token numbers counts none.
+    """
+    body, status = F.col("response_body"), F.coalesce(F.col("status") == 200, F.lit(False))
+    tokens = {f"{kind}_tokens": F.when(status, F.coalesce(json_number_at(body, f"$.usage.{kind}_tokens").cast("long"), F.lit(0))).otherwise(0)
+              for kind in ("prompt", "completion")}
+    cut = status & F.coalesce(json_string_at(body, "$.choices[0].finish_reason") == "length", F.lit(False))
+    found = attempts(with_reply(log).withColumns({**tokens, "replied": status, "cut_short": cut}).drop("response_body", "request_body"))
+    latest = Window.partitionBy("run_id", "row_id").orderBy(F.col("ok").desc(), *_desc("received_at", "call_id", "attempt"))
+    kept = found.withColumn("kept", F.row_number().over(latest) == 1).withColumn("kept", F.col("kept") & F.col("ok"))
+    spent = F.col("prompt_tokens") + F.col("completion_tokens")
+    return kept.groupBy("run_id").agg(
+        F.count_if("replied").alias("n_replies"), F.sum("prompt_tokens").alias("prompt_tokens"), F.sum("completion_tokens").alias("completion_tokens"),
+        F.sum(F.when(F.col("kept"), 0).otherwise(spent)).alias("unused_tokens"), F.count_if("cut_short").alias("n_cut_short"))

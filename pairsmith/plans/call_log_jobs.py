@@ -55,6 +55,11 @@ def call_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return calls.outcome_summary(log(spark, root))
 
 
+def run_token_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens that each run paid for, those it paid for in vain, and cut replies."""
+    return calls.token_bill(log(spark, root))
+
+
 def completion_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate latency percentiles per run and model."""
     return calls.latency_quantiles(log(spark, root))
@@ -168,6 +173,25 @@ JOIN (SELECT run_id, count(*) AS n_calls, count(*) FILTER (WHERE last_ok) AS n_o
       FROM c GROUP BY run_id) c1 USING (run_id)
 """
 
+TOKEN_BILLS_SQL = f"""
+WITH a AS (SELECT * FROM completion_calls QUALIFY row_number() OVER (PARTITION BY call_id, attempt) = 1),
+r AS (
+  SELECT *, coalesce(status = 200, false) AS replied, coalesce(status = 200 AND {_GOOD}, false) AS good,
+         CASE WHEN json_valid(response_body) THEN response_body::JSON END AS body
+  FROM a
+), t AS (
+  SELECT *, CASE WHEN replied THEN coalesce(TRY_CAST(body->'$.usage.prompt_tokens' AS BIGINT), 0) ELSE 0 END AS asked,
+         CASE WHEN replied THEN coalesce(TRY_CAST(body->'$.usage.completion_tokens' AS BIGINT), 0) ELSE 0 END AS written,
+         good AND row_number() OVER (PARTITION BY run_id, row_id, good
+                                     ORDER BY received_at DESC NULLS LAST, call_id DESC, attempt DESC) = 1 AS kept
+  FROM r
+)
+SELECT run_id, count(*) FILTER (WHERE replied) AS n_replies, sum(asked)::BIGINT AS prompt_tokens, sum(written)::BIGINT AS completion_tokens,
+       coalesce(sum(asked + written) FILTER (WHERE NOT kept), 0)::BIGINT AS unused_tokens,
+       count(*) FILTER (WHERE replied AND body->>'$.choices[0].finish_reason' = 'length') AS n_cut_short
+FROM t GROUP BY run_id
+"""
+
 GOOD_PAIRS_SQL = f"""
 WITH a AS (SELECT * FROM completion_calls QUALIFY row_number() OVER (PARTITION BY call_id, attempt) = 1)
 SELECT call_id, attempt,

@@ -60,3 +60,26 @@ def save_and_reload(df, kind: str):
     path = scratch_path(spark, kind)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _versions(spark: SparkSession, path: str, name: str = "") -> list[str]:
+    """Folders ``version-N`` under ``path`` that hold a file ``name``, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "version-*", name))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [f.getPath().getParent() if name else f.getPath() for f in found]
+    return [str(p.toString()) for p in sorted(paths, key=lambda p: int(p.getName().split("-")[1]))]
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``. Writing it replaces
+    the table for new readers once it is finished. A stopped write changes nothing,
+    running readers keep their files, and older versions are left to their owner."""
+    taken = _versions(spark, path)
+    return os.path.join(path, f"version-{int(taken[-1].rsplit('-', 1)[1]) + 1 if taken else 0}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest finished version of the table at ``path``."""
+    if not (finished := _versions(spark, path, "_SUCCESS")):
+        raise FileNotFoundError(f"{path} holds no finished version")
+    return finished[-1]

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from pairsmith.operators import calls, http
 from pairsmith.plans import call_log_jobs as C
-from pairsmith.plans import upserts
+from pairsmith.plans import reuse, upserts
 from tests.oracle import assert_same, connect
 
 CASES = [
     (C.completion_response, C.REPLY_TEXT_SQL),
     (C.latest_attempt_per_call, C.LATEST_ATTEMPT_SQL),
     (C.call_outcome_summary, C.RUN_OUTCOMES_SQL),
+    (C.run_token_bill, C.TOKEN_BILLS_SQL),
+    (reuse.generate_from_log, reuse.ANSWERED_TEXTS_SQL),
     (C.prompt_completion_pairs, C.GOOD_PAIRS_SQL),
     (C.http_bodies_to_pairs, C.LATEST_GOOD_PAIR_SQL),
     (C.upsert_run_output, C.UPSERTED_OUTPUT_SQL),
