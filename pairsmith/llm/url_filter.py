@@ -25,6 +25,10 @@ SPAM_WORDS = ("ads", "bet", "bets", "casino", "cheap", "free", "pills", "poker",
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "hyphens", "digit_share", "entropy", "parameters", "domain_urls", "domain_hosts", "domain_blocked")
 
 
+#: Parts that hosts are dealt to. A host's domain is judged by the labels of the other parts only.
+PARTS = 5
+
+
 @dataclass(frozen=True)
 class Rule:
     """``host`` and its subdomains, for paths that start with ``path``."""
@@ -74,11 +78,14 @@ def features(urls: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Statistics of a registered domain (the last two labels of a host) cover all
     of ``urls``; its blocked share comes from ``labelled`` (host, blocked) and is
-    pulled towards a half while few of its URLs are labelled.
+    pulled towards a half while few of its URLs are labelled. A host's own labels
+    don't count in its share, so the trees can't read a label off it.
     """
+    part = F.pmod(F.xxhash64("host"), F.lit(PARTS))
     domain = F.substring_index("host", ".", -2)
     known = urls.groupBy(domain.alias("domain")).agg(F.log1p(F.count("*")).alias("domain_urls"), F.log1p(F.approx_count_distinct("host")).alias("domain_hosts"))
-    blocked = labelled.groupBy(domain.alias("domain")).agg(((F.sum("blocked") + 5) / (F.count("*") + 10)).alias("domain_blocked"))
+    others = [(F.sum(F.when(part != k, F.col("blocked")).otherwise(0)) + 5) / (F.count_if((part != k) & F.col("blocked").isNotNull()) + 10) for k in range(PARTS)]
+    blocked = labelled.groupBy(domain.alias("domain")).agg(F.array(*others).alias("shares"))
     url = F.coalesce("url", F.lit(""))
     looks = urls.withColumns({
         "domain": domain,
@@ -92,7 +99,8 @@ def features(urls: DataFrame, labelled: DataFrame) -> DataFrame:
         "entropy": _entropy(F.col("host")),
         "parameters": _count("[?&][^=&#]+=", url),
     })
-    return looks.join(known, "domain", "left").join(blocked, "domain", "left").fillna({"domain_urls": 0.0, "domain_hosts": 0.0, "domain_blocked": 0.5}).drop("domain")
+    joined = looks.join(known, "domain", "left").join(blocked, "domain", "left").withColumn("domain_blocked", F.get("shares", part.cast("int")))
+    return joined.fillna({"domain_urls": 0.0, "domain_hosts": 0.0, "domain_blocked": 0.5}).drop("domain", "shares")
 
 
 def train(examples: DataFrame, max_urls: int = 20_000) -> PipelineModel | None:

@@ -47,3 +47,24 @@ def test_longest_rule_wins_and_trees_decide_the_rest(spark):
         assert [r.host, r.path, r.rule, r.verdict] == expected
     assert all(r.verdict == ("block" if "pills" in url else "allow") for url, r in judged.items() if url and "example" in url)
     assert url_filter.judge(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
+def test_looks_decide_on_domains_without_labels(spark):
+    # Made-up hosts: long digit-filled URLs with parameters are labelled bad, short ones good.
+    def url(k, bad):
+        name = f"{'abcdefgh'[k % 8]}{k % 40}"
+        return f"http://x{k * 7919}-{name}.site{k % 20}.biz/{k * 31}/{k * 17}?a={k}&b={k}&c=1" if bad else f"http://{name}.site{k % 20}.biz/about"
+
+    labelled = spark.createDataFrame([(url(k, k % 2), k % 2) for k in range(400)], "url string, blocked int")
+    unseen = [(url(k, bad).replace(".biz", ".info"), bad) for k in range(400, 440) for bad in (0, 1)]
+    judged = url_filter.judge(spark.createDataFrame(unseen, "url string, bad int"), [], labelled).collect()
+    assert sum((r.verdict == "block") == bool(r.bad) for r in judged) >= 0.95 * len(unseen)
+
+
+def test_a_host_does_not_see_its_own_labels(spark):
+    rows = [(f"h{k}.one.org", k % 2) for k in range(40)]
+    looks = lambda flipped: {r.host: r.domain_blocked for r in url_filter.features(
+        spark.createDataFrame([("u", h, "") for h, _ in rows], "url string, host string, path string"),
+        spark.createDataFrame([(h, 1 - b if h == flipped else b) for h, b in rows], "host string, blocked int")).collect()}
+    before, after = looks(None), looks("h3.one.org")
+    assert before["h3.one.org"] == after["h3.one.org"] and before != after
