@@ -94,6 +94,27 @@ def test_generate_dataset_bundle_laws(spark, root):
         assert r.prompt == prompt
 
 
+def test_the_default_run_is_one_whose_source_is_there(spark, tmp_path):
+    def save(name, rows, schema, **constants):
+        table = spark.createDataFrame(rows, schema).withColumns({c: F.lit(v) for c, v in constants.items()})
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    save("prompt_templates", [(1, "Explain: {text}")], "template_id int, template string")
+    save("source_rows", [(1, "a/b", None, "train", "s", 1, "x")],
+         "row_id long, dataset string, subset string, split string, shard string, line_no long, text string")
+    save("bundle_lines", [(n, "o/b", "train.csv", n, line) for n, line in enumerate(["id,text", "7,one", "8,two"], 1)],
+         "line_id long, bundle string, file_name string, line_no long, line string")
+    save("run_specs", [(1, "kaggle", "o/b", ["train.csv", "extra.csv"], None, None), (2, "kaggle", "o/b", ["train.csv"], None, None),
+                       (3, "huggingface", None, None, "a/b", "test"), (4, "huggingface", None, None, "a/b", None)],
+         "run_id long, dataset_type string, bundle string, bundle_files array<string>, dataset_name string, split string",
+         experiment_name="e", template_id=1, model_type="vllm", text_column="text")
+    root = str(tmp_path)
+    assert {(r.id, r.text) for r in R.generate_dataset_bundle(spark, root).collect()} == {(7, "one"), (8, "two")}
+    assert [r.row_id for r in R.generate_dataset(spark, root).collect()] == [1]
+    with pytest.raises(ValueError, match="extra.csv"):
+        R.generate_dataset_bundle(spark, root, run_id=1)
+
+
 def test_bad_spec_fails_before_reading(spark, root):
     spec = RunSpec(run_id=1, dataset_type="huggingface", dataset_name="x", output_format="txt",
                    model_type="vllm", template="{other}")
