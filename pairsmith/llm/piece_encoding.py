@@ -12,7 +12,6 @@ difference stops the job.
 
 from __future__ import annotations
 
-import bisect
 import heapq
 import re
 import sys
@@ -34,7 +33,9 @@ LONG_PART = 60
 TEXTS_AT_ONCE = 500
 PARTS_AT_ONCE = 10_000
 AGENDAS_AT_ONCE = 2_000
-NEVER = float("-inf")
+PARTS_IN_A_TEXT = 250
+PLACES = 64
+NEVER = 1 << 32
 NO_PIECE = 1 << 24
 PAD = -1
 
@@ -59,7 +60,7 @@ class AgendaEncoder:
         if any(SPACE in piece.lstrip(SPACE) for piece in joined):
             raise ValueError("this vocabulary joins words across spaces")
         merging = re.escape("".join(sorted(set("".join(joined)) - {SPACE})))
-        self.split = re.compile(f"{SPACE}*[{merging}]+|{SPACE}+|[^{merging}{SPACE}]").findall
+        self.split = re.compile(f" *[{merging}]+| +|[^{merging} ]").findall
         self.parts: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -67,6 +68,7 @@ class AgendaEncoder:
         for piece, k in self.ids.items():
             if len(piece) == 1:
                 self.symbols[ord(piece)] = k
+        self.symbols[ord(" ")] = self.symbols[ord(SPACE)]
         pairs = []
         for piece in joined:
             for cut in range(1, len(piece)):
@@ -75,19 +77,20 @@ class AgendaEncoder:
                     pairs.append((int(halves[0]) << 32 | int(halves[1]), self.ids[piece]))
         found = np.array(sorted(pairs) or [(-1, 0)], np.int64)
         self.pairs, self.joined = found[:, 0].copy(), found[:, 1].copy()
-        self.scores = np.array([lib.get_score(int(k)) for k in self.joined])
+        # Pieces of equal scores share a rank; the best has 0.
+        self.ranks = np.unique([-lib.get_score(int(k)) for k in self.joined], return_inverse=True)[1]
 
     def _joins(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The piece that each pair of symbols makes, and its score."""
+        """The piece that each pair of symbols makes, and its rank."""
         pair = left << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return self.joined[at], np.where(self.pairs[at] == pair, self.scores[at], NEVER)
+        return self.joined[at], np.where(self.pairs[at] == pair, self.ranks[at], NEVER)
 
     def merge(self, parts: list[str]) -> list[bytes]:
         """The packed ids of each part, by the agenda."""
         out = [b""] * len(parts)
-        by_length = sorted(range(len(parts)), key=lambda k: len(parts[k]))
-        long = bisect.bisect_right(by_length, LONG_PART, key=lambda k: len(parts[k]))
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        by_length, long = lengths.argsort(kind="stable").tolist(), int((lengths <= LONG_PART).sum())
         for k in by_length[long:]:
             out[k] = self._packed(self._merge_long(parts[k]))
         for at in range(0, long, AGENDAS_AT_ONCE):
@@ -102,29 +105,31 @@ class AgendaEncoder:
         return np.fromiter(ids, np.int32).tobytes()
 
     def _merge_short(self, parts: list[str]) -> list[bytes]:
-        """Many agendas at once, one in each row: the scores of all adjacent
-        pairs of a part. Each pass joins the best pair of every row, the
-        leftmost among equals, until no row has any."""
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        width = int(lengths.max(initial=0)) + 1
-        place = np.arange(width)
-        symbols = np.full((len(parts), width), PAD)
-        symbols[place < lengths[:, None]] = self.symbols[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
-        done, rows = np.full_like(symbols, PAD), np.arange(len(parts))
-        joined, score = self._joins(symbols, np.roll(symbols, -1, 1))
-        while len(rows):
-            best, row = score.argmax(1), np.arange(len(rows))
-            merges = score[row, best] > NEVER
-            if not merges.all():
-                done[rows[~merges]] = symbols[~merges]
-                rows, symbols, joined, score, best = (x[merges] for x in (rows, symbols, joined, score, best))
-                row = row[:len(rows)]
-            symbols[row, best] = joined[row, best]
-            later = np.minimum(place + (place > best[:, None]), width - 1)
-            symbols, joined, score = (np.take_along_axis(x, later, 1) for x in (symbols, joined, score))
-            joined[row, best], score[row, best] = self._joins(symbols[row, best], symbols[row, best + 1])
-            row, best = row[best > 0], best[best > 0] - 1
-            joined[row, best], score[row, best] = self._joins(symbols[row, best], symbols[row, best + 1])
+        """Many agendas at once, one in each column: a pair's rank and the place of
+        its left symbol, as one number. Each pass joins the least of every column,
+        so the best pair and the leftmost among equals, until none is left.
+
+        ``before`` and ``after`` link the symbols that remain; a column begins and
+        ends with padding, which makes no pair.
+        """
+        lengths, n = np.fromiter(map(len, parts), np.int64, len(parts)), len(parts)
+        places = np.arange(int(lengths.max(initial=0)) + 2)
+        table = np.full((len(places), n), PAD)
+        table.T[(places > 0) & (places <= lengths[:, None])] = self.symbols[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
+        symbols, at = table.ravel(), np.arange(table.size)
+        before, after = at - n, at + n
+        joined, rank = self._joins(symbols, np.roll(symbols, -n))
+        agenda = rank * PLACES + at // n
+        while len(column := np.flatnonzero((least := agenda.reshape(table.shape).min(0)) < NEVER * PLACES)):
+            one = least[column] % PLACES * n + column
+            two = after[one]
+            later = after[two]
+            symbols[one], symbols[two], agenda[two] = joined[one], PAD, NEVER * PLACES
+            after[one], before[later] = later, one
+            left, right = np.concatenate([one, before[one]]), np.concatenate([later, one])
+            joined[left], rank = self._joins(symbols[left], symbols[right])
+            agenda[left] = rank * PLACES + left // n
+        done = table.T
         kept = done != PAD
         packed, ends = done[kept].astype(np.int32).tobytes(), 4 * np.cumsum(kept.sum(1))
         out = [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
@@ -136,15 +141,15 @@ class AgendaEncoder:
         """The agenda is a heap; pairs that changed since are skipped."""
         symbols = [int(self.symbols[ord(c)]) for c in part]
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        agenda: list[tuple[float, int, int, int, int, int]] = []
+        agenda: list[tuple[int, int, int, int, int, int]] = []
 
         def offer(left: list[int], right: list[int]) -> None:
             pairs = [(a, b) for a, b in zip(left, right, strict=True) if a >= 0 and b < len(symbols)]
             ones, twos = ([symbols[pair[side]] for pair in pairs] for side in (0, 1))
-            joined, scores = self._joins(np.array(ones, np.int64), np.array(twos, np.int64))
-            for (a, b), one, two, piece, score in zip(pairs, ones, twos, joined.tolist(), scores.tolist(), strict=True):
-                if score > NEVER:
-                    heapq.heappush(agenda, (-score, a, b, one, two, piece))
+            joined, ranks = self._joins(np.array(ones, np.int64), np.array(twos, np.int64))
+            for (a, b), one, two, piece, rank in zip(pairs, ones, twos, joined.tolist(), ranks.tolist(), strict=True):
+                if rank < NEVER:
+                    heapq.heappush(agenda, (rank, a, b, one, two, piece))
 
         offer(before[1:], after[:-1])
         while agenda:
@@ -158,14 +163,15 @@ class AgendaEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id last."""
-        split = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        # Parts with plain spaces take half of the memory in most languages.
+        split = [self.split(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
         if len(self.parts) > CACHED_PARTS // 2:
             self.parts, self.earlier = {}, self.parts
         parts, earlier = self.parts, self.earlier
         missing = [part for part in set(chain.from_iterable(split)) if part not in parts]
         fresh = [part for part in missing if part not in earlier]
         if len(fresh) < len(missing):
-            parts.update((part, earlier[part]) for part in missing if part in earlier)
+            parts.update({part: earlier[part] for part in missing if part in earlier})
         for at in range(0, len(fresh), PARTS_AT_ONCE):
             self._add(fresh[at:at + PARTS_AT_ONCE])
         end = np.int32(self.library.eos_id()).tobytes()
@@ -173,20 +179,20 @@ class AgendaEncoder:
 
     def _add(self, fresh: list[str]) -> None:
         """Merge new parts, and raise unless the library encodes them alike. It
-        puts a space before a text, which is taken off a part that begins with
-        one; other parts follow a line break, which merges with nothing."""
+        gets many parts as one text, each after a line break, which merges with
+        nothing."""
         if "\n" in "".join(self.ids):
             raise ValueError("this vocabulary has pieces with line breaks")
-        lead = 2
-        alone = [not (part[0] == SPACE and len(part) > 1) for part in fresh]
-        expected = self.library.encode(["\n" + part if a else part[1:] for part, a in zip(fresh, alone, strict=True)], num_threads=1)
-        flat = np.fromiter(chain.from_iterable(expected), np.int32).tobytes()
-        ends = 4 * np.cumsum(np.fromiter(map(len, expected), np.int64, len(expected)))
-        merged, at = self.merge(fresh), 0
-        for part, a, ids, end in zip(fresh, alone, merged, ends.tolist(), strict=True):
-            if ids != flat[at + 4 * lead * a:end]:
-                raise ValueError(f"the sentencepiece library and the agenda encode {part!r} differently")
-            at = end
+        merged = self.merge(fresh)
+        lots = [slice(at, at + PARTS_IN_A_TEXT) for at in range(0, len(fresh), PARTS_IN_A_TEXT)]
+        first, *line_break = (np.int32(k).tobytes() for k in self.library.encode("\n"))
+        line_break = b"".join(line_break)
+        expected = self.library.encode(["\n" + "\n".join(fresh[lot]).replace(" ", SPACE) for lot in lots], num_threads=1)
+        for lot, ids in zip(lots, expected, strict=True):
+            if np.array(ids, np.int32).tobytes() != first + line_break + line_break.join(merged[lot]):
+                alone = (part for part, own in zip(fresh[lot], merged[lot], strict=True)
+                         if np.array(self.library.encode("\n" + part.replace(" ", SPACE)), np.int32).tobytes() != first + line_break + own)
+                raise ValueError(f"the sentencepiece library and the agenda encode {next(alone, fresh[lot])!r} differently")
         self.parts.update(zip(fresh, merged, strict=True))
 
 

@@ -227,3 +227,25 @@ def test_draws_are_distinct_and_the_smallest(spark):
     assert [tuple(r) for r in text_units.smallest_draws(rows, 3).collect()] == [(k, f"text {k}") for k in range(3)]
     assert text_units.smallest_draws(rows, 50).count() == 7
     assert text_units.smallest_draws(rows.limit(0), 3).count() == 0
+
+
+def test_new_parts_are_checked_many_at_a_time():
+    class Counting:
+        def __init__(self, library):
+            self.library, self.texts = library, 0
+
+        def __getattr__(self, name):
+            return getattr(self.library, name)
+
+        def encode(self, texts, **options):
+            self.texts += 1 if isinstance(texts, str) else len(texts)
+            return self.library.encode(texts, **options)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = piece_encoding.AgendaEncoder(file.read())
+    library, rng = encoder.library, random.Random(5)
+    encoder.library = Counting(library)
+    texts = ["".join(rng.choices(["an", "th", "er", "s", " ", "  ", "▁", "\n", "é", "中", "."], k=400)) for _ in range(50)] + ["", " ", "a" * 61]
+    found = [row.tolist() for row in encoder.encode(texts)]
+    assert found == [[*library.encode(t), library.eos_id()] for t in texts]
+    assert len(encoder.parts) > 1000 and encoder.library.texts < len(encoder.parts) / 50
