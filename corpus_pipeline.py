@@ -32,10 +32,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep one document, that of the smallest id, of each group of texts whose
     five-word shingles are 80 % alike or more."""
     groups = near_copies.near_copy_groups(docs, size=5, percent=80)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    rows = docs.withColumn("text_key", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["text_key"] == kept["kept_key"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    kept = groups.where("kept").select(near_copies.row_key().alias("row")).distinct()
+    rows = docs.withColumn("text_key", F.xxhash64("text")).withColumn("row", near_copies.row_key())
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsmith.functions.shipping import ship_package
@@ -79,6 +79,13 @@ def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return mix(np.add.reduceat(mix(np.concatenate(sets) * np.uint64(3)), first)).view(np.int64)
 
 
+def row_key() -> Column:
+    """``doc_id`` and ``text_key`` as one key to join and group by. Null ids are
+    equal inside it. Tables must agree on its type, or Spark shuffles rows anew
+    to group what a join by this key has brought together."""
+    return F.struct("doc_id", "text_key").cast("struct<doc_id: long, text_key: long>")
+
+
 def sketch(docs: DataFrame, size: int) -> DataFrame:
     """``docs`` (doc_id, text_key, text) as shingle counts, set hash and bands;
     a text without words has 0 shingles, no node and no bands."""
@@ -102,8 +109,8 @@ def star_edges(nodes: DataFrame) -> DataFrame:
     """Distinct candidate edges ``a``, ``b`` from each node to the smallest
     node of each bucket that it is in."""
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last")
-    return buckets.join(centres, "bucket").where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    centre = F.min("node").over(Window.partitionBy("bucket"))
+    return buckets.select(centre.alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
 
 
 def _links(group: pa.Table, percent: int) -> pa.Table:
@@ -135,19 +142,19 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, size: int, percent: int)
     ``percent`` similarity or more connect."""
     families = components(star_edges(nodes))
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = families.join(sizes, "component").join(nodes, "node").select("node", "component", "blocks", "bands", "first.*")
+    members = families.join(sizes, "component").join(nodes, "node").select("node", "component", "blocks", "bands", "first")
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"], size)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "component", "blocks", "bands")), shingles], ["node", "component", "blocks", "bands", "shingles"])
 
-    same = docs["doc_id"].eqNullSafe(members["doc_id"]) & (docs["text_key"] == members["text_key"])
-    sets = docs.join(members, same).select("node", "component", "blocks", "bands", "text").mapInArrow(with_shingles, "node long, component long, blocks int, bands array<long>, shingles array<long>")
+    texts = docs.select(row_key().alias("first"), "text").join(members, "first").dropDuplicates(["first"])
+    sets = texts.select("node", "component", "blocks", "bands", "text").mapInArrow(with_shingles, "node long, component long, blocks int, bands array<long>, shingles array<long>")
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = sets.withColumn("block", block).withColumn("partner", partner).withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return dealt.dropDuplicates(["node", "low", "high"]).groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a long, b long")
+    return dealt.groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a long, b long")
 
 
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -161,7 +168,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     sketches = save_and_reload(sketch(docs, size), "near-copy-sketches")
-    nodes = sketches.where("node is not null").groupBy("node").agg(F.min_by(F.struct("doc_id", "text_key"), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("first"), F.first("bands").alias("bands"))
+    nodes = sketches.where("node is not null").groupBy("node").agg(F.min_by(row_key(), F.coalesce("doc_id", F.lit(2**63 - 1))).alias("first"), F.first("bands").alias("bands"))
     nodes = save_and_reload(nodes, "near-copy-nodes")
     groups = components(confirmed_links(docs, nodes, size, percent))
     ids = nodes.select("node", F.col("first.doc_id").alias("first_id")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -88,6 +88,33 @@ def test_near_copies_link_like_all_pairs(spark, monkeypatch):
     assert near_copies.near_copy_groups(docs(spark, [])).count() == 0
 
 
+def test_near_copies_shuffle_texts_once_to_compare_and_once_to_keep(spark, capsys):
+    table = docs(spark, [words(k // 2, 40) for k in range(12)] + ["", None])
+    without_ids = table.where("doc_id > 9").withColumn("doc_id", F.lit(None).cast("long"))
+    repeated = near_copies.save_and_reload(table.union(table).union(without_ids), "test-documents")
+    hashed = repeated.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    nodes = near_copies.sketch(hashed, 5).where("node is not null").groupBy("node").agg(F.min(near_copies.row_key()).alias("first"), F.first("bands").alias("bands"))
+    nodes = near_copies.save_and_reload(nodes, "test-nodes")
+
+    def shuffled(frame, column):
+        capsys.readouterr()
+        frame.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        return sum(f"{column}#" in columns for columns in inputs)
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = near_copies.confirmed_links(hashed, nodes, 5, 80)
+        kept = corpus_pipeline.without_near_copies(spark, repeated, "")
+        assert shuffled(near_copies.star_edges(nodes), "bucket") == 1
+        assert [shuffled(links, "text"), shuffled(links, "shingles"), shuffled(kept, "text")] == [1, 1, 1]
+        assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept.where("text is not null").collect()) == sorted(
+            [(False, k, words(k // 2, 40)) for k in range(0, 12, 2)] + [(False, 12, ""), (True, 0, "")])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_benchmark_items_are_found_with_edits_and_clean_texts_left_alone(spark):
     items = [words(100 + k, n) for k, n in enumerate((5, 9, 12, 30, 80))]
     edited = items[4].split()
